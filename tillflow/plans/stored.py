@@ -191,33 +191,37 @@ def _as_text_pairs(df: DataFrame) -> DataFrame:
 def field_values(spark, root, cap: int = 100) -> DataFrame:
     """Distinct values and counts of each column of stored headers with at most ``cap`` values.
 
-    A first pass estimates distinct counts with HyperLogLog (1% error); a
+    Columns are unpivoted to (column, value) pairs. A first pass estimates each
+    column's distinct count with one HyperLogLog per column (5% error); a
     column estimated above ten times the cap cannot be under it, so only the
-    remaining columns are counted exactly.
+    remaining columns are counted exactly, with a map-side combined groupBy.
     """
-    h = headers(spark, root)
-    est = h.agg(*[F.approx_count_distinct(F.col(c).cast("string"), 0.01).alias(c) for c in h.columns]).first()
-    candidates = [c for c in h.columns if est[c] <= 10 * cap]
-    if not candidates:
-        return spark.createDataFrame([], "column_name string, value string, row_count bigint")
-    pairs = _as_text_pairs(h.select(*candidates)).where(F.col("value").isNotNull())
-    counts = pairs.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
+    pairs = _as_text_pairs(headers(spark, root)).where(F.col("value").isNotNull())
+    est = pairs.groupBy("column_name").agg(F.approx_count_distinct("value", 0.05).alias("n"))
+    candidates = est.where(F.col("n") <= 10 * cap).select("column_name")
+    counts = (pairs.join(F.broadcast(candidates), "column_name", "left_semi")
+              .groupBy("column_name", "value").agg(F.count("*").alias("row_count")))
     small = counts.groupBy("column_name").agg(F.count("*").alias("n")).where(F.col("n") <= cap).select("column_name")
     return counts.join(F.broadcast(small), "column_name", "left_semi")
 
 
 def field_cardinality_approx(spark, root) -> DataFrame:
-    """Estimated distinct values per column of stored details (5% error), exact below 200."""
+    """Estimated distinct values per column of stored details (5% error), exact below 200.
+
+    One HyperLogLog per column over unpivoted pairs; columns estimated under
+    200 are counted exactly from their (column, value) groups.
+    """
     d = details(spark, root)
-    aggs = [F.approx_count_distinct(F.col(c).cast("string"), 0.05).alias(c) for c in d.columns]
-    est = d.agg(F.count("*").alias("__rows"), *aggs).first()
-    low = [c for c in d.columns if est[c] < 200]
-    exact = {}
-    if low:
-        row = d.agg(*[F.count_distinct(F.col(c).cast("string")).alias(c) for c in low]).first()
-        exact = {c: row[c] for c in low}
-    rows = [(c, int(exact.get(c, est[c])), int(est["__rows"])) for c in d.columns]
-    return spark.createDataFrame(rows, "column_name string, approx_distinct bigint, row_count bigint")
+    pairs = _as_text_pairs(d)
+    est = pairs.groupBy("column_name").agg(F.approx_count_distinct("value", 0.05).alias("approx"),
+                                           F.count("*").alias("n"))
+    low = est.where(F.col("approx") < 200).select("column_name")
+    exact = (pairs.where(F.col("value").isNotNull()).join(F.broadcast(low), "column_name", "left_semi")
+             .groupBy("column_name", "value").agg(F.lit(1).alias("_one"))
+             .groupBy("column_name").agg(F.count("*").alias("exact")))
+    out = est.join(exact, "column_name", "left")
+    return out.select("column_name", F.coalesce("exact", "approx", F.lit(0)).cast("bigint").alias("approx_distinct"),
+                      F.col("n").alias("row_count"))
 
 
 def orphan_audit(spark, root) -> DataFrame:
@@ -299,12 +303,29 @@ def append_by_name(spark, root, start=dt.date(2024, 9, 9), end=dt.date(2024, 9,
     return target.select(*APPEND_REPORT)
 
 
+# Order-line keys whose empty text the legacy procedure turns into null before inserting.
+LEGACY_EMPTY_TO_NULL = ("addon_price", "amount", "cost_amount", "cost_price", "discount", "fdiscount", "fprice",
+                        "ftotal_weight", "fweight", "loyalty_points", "order_with_serial", "price", "qty",
+                        "total_loyalty_points", "famount")
+
+
+def legacy_value(raw, name: str):
+    """An item value as the legacy procedure extracts it, before conversion to the column type."""
+    if name in LEGACY_EMPTY_TO_NULL:
+        raw = F.when(raw != "", raw)
+    if name == "famount":
+        raw = F.replace(raw, F.lit("."), F.lit(""))
+    if name == "modified_time":
+        raw = F.when(raw != cleaning.ZERO_DATETIME, raw)
+    return raw
+
+
 def insert_select(spark, root, warehouse: Warehouse | None = None) -> DataFrame:
     """Append legacy order lines to the order-line table by position; any conversion error lands nothing."""
     wh = warehouse or Warehouse(spark, run_folder(spark, "insert_select"))
     schema = ITEM_COLUMNS
     ex = explode_items(legacy_documents(spark, root).where("parses"), "repaired", ())
-    raw = [F.when(F.col("fields")[f.name] != "", F.col("fields")[f.name]) for f in schema.struct.fields]
+    raw = [legacy_value(F.col("fields")[f.name], f.name) for f in schema.struct.fields]
     raw[schema.names.index("products")] = nested_null(raw[schema.names.index("products")], F.col("item"), "products")
     values = ex.select(F.array(*raw).alias("v"))
     typed = [convert(F.col("v")[i], f.dataType).alias(f.name) for i, f in enumerate(schema.struct.fields)]
