@@ -1,7 +1,8 @@
 """DuckDB statements stating what some jobs return, over views named after the tables.
 
 They are an independent, single-machine restatement used to test the Spark
-jobs on small data; ``{pairs}`` expands to the shared record-field prelude.
+jobs on small data; ``{pairs}`` and ``{latest}`` expand to shared preludes (record fields of
+usable pages; newest usable order documents and their items).
 """
 
 from __future__ import annotations
@@ -13,7 +14,10 @@ _DIR = Path(__file__).parent
 
 def statement(name: str) -> str:
     text = (_DIR / f"{name}.sql").read_text()
-    return text.replace("{pairs}", (_DIR / "_pairs.sql").read_text().split("\n", 1)[1].rstrip())
+    for part in ("pairs", "latest"):
+        shared = (_DIR / f"_{part}.sql").read_text().split("\n", 1)[1].rstrip()
+        text = text.replace("{" + part + "}", shared)
+    return text
 
 
 def statements() -> dict[str, str]:
