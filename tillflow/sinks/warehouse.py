@@ -86,12 +86,21 @@ class Warehouse:
         data_cols = [c for c in like.columns if c not in partition_by]
         like.limit(0).select(*data_cols).createOrReplaceTempView(f"{view}_empty")
         cols = ", ".join(f"`{c}`" for c in data_cols)
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(key)
+        self.spark.conf.set(key, "static")
+        try:
+            self._insert_empty(view, specs, partition_by, cols)
+        finally:
+            self.spark.conf.set(key, previous)
+            self.spark.sql(f"DROP TABLE IF EXISTS {view}")
+
+    def _insert_empty(self, view: str, specs, partition_by: tuple, cols: str) -> None:
         for row in specs:
             spec = ", ".join(f"`{c}` = {_literal(row[c])}" for c in partition_by)
             if any(row[c] is None for c in partition_by):
                 continue
             self.spark.sql(f"INSERT OVERWRITE TABLE {view} PARTITION ({spec}) SELECT {cols} FROM {view}_empty")
-        self.spark.sql(f"DROP TABLE IF EXISTS {view}")
 
 
 def _literal(value) -> str:
