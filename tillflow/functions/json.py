@@ -14,6 +14,16 @@ RECORD = "map<string,string>"
 TEXT_ARRAY = "array<string>"
 
 
+def string_struct(names) -> str:
+    """DDL of a struct with one string field per name, for schema-driven parsing of records.
+
+    Parsing into named string fields keeps numbers' and strings' text as in
+    ``map<string,string>``, but Jackson skips undeclared keys and fields are
+    read by position instead of by a linear search over map keys.
+    """
+    return "struct<" + ", ".join(f"`{n}`: string" for n in names) + ">"
+
+
 def is_json(text: Column) -> Column:
     """True when ``text`` is exactly one valid JSON value, with nothing after it.
 

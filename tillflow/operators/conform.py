@@ -17,6 +17,7 @@ from tillflow.functions import try_cast
 from pyspark.sql import types as T
 
 from tillflow.functions import cleaning
+from tillflow.functions.json import string_struct
 from tillflow.schemas import TableSchema, table
 
 _TS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
@@ -88,9 +89,17 @@ def conform_columns(fields: Column, schema: TableSchema, rules: Rules | None = N
 
 
 def conform(df: DataFrame, schema: TableSchema | str, fields: str = "fields", keep: tuple = (),
-            rules: Rules | None = None, empty_is_null: bool = False) -> DataFrame:
-    """Select ``keep`` columns plus the declared columns typed from the ``fields`` map."""
+            rules: Rules | None = None, empty_is_null: bool = False, text: str | None = None) -> DataFrame:
+    """Select ``keep`` columns plus the declared columns typed from the ``fields`` map.
+
+    With ``text`` (a column of record JSON text), the record is parsed once into
+    a struct of the declared names instead, which is cheaper than map lookups.
+    """
     schema = table(schema) if isinstance(schema, str) else schema
+    if text is not None:
+        source = F.from_json(F.col(text), string_struct(schema.names))
+        parsed = df.withColumn("_typed_src", source)
+        return parsed.select(*keep, *conform_columns(F.col("_typed_src"), schema, rules, empty_is_null))
     return df.select(*keep, *conform_columns(F.col(fields), schema, rules, empty_is_null))
 
 

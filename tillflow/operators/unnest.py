@@ -14,7 +14,7 @@ from tillflow.functions import try_cast
 from pyspark.sql import types as T
 
 from tillflow.functions import cleaning
-from tillflow.functions.json import RECORD, entries, is_json, json_kind
+from tillflow.functions.json import RECORD, entries, is_json, json_kind, string_struct
 from tillflow.operators.conform import conform_columns, convert, to_timestamp
 from tillflow.schemas import table
 
@@ -63,10 +63,14 @@ def item_columns(fields: Column, mode: str = "safe") -> list[Column]:
 
 
 def explode_items(df: DataFrame, items_text: str, keep: tuple) -> DataFrame:
-    """One row per element of an item array held as JSON text, with ``ordinal`` and ``fields``."""
-    arr = F.from_json(F.col(items_text), "array<string>")
-    return (df.select(*keep, F.posexplode(arr).alias("ordinal", "item"))
-            .withColumn("fields", F.from_json("item", RECORD)))
+    """One row per element of an item array held as JSON text, with ``ordinal`` and ``fields``.
+
+    ``fields`` is a struct of the declared order-line names, all strings
+    (nested values as their JSON text). The array is parsed once, straight
+    into that struct, so no element is re-serialised and parsed again.
+    """
+    arr = F.from_json(F.col(items_text), f"array<{string_struct(ITEM_COLUMNS.names)}>")
+    return df.select(*keep, F.posexplode(arr).alias("ordinal", "fields"))
 
 
 def order_lines(details: DataFrame, items_text: str = "orderitems", keep: tuple = (), mode: str = "safe") -> DataFrame:
@@ -80,11 +84,9 @@ def legacy_items_text(orderitems: Column) -> Column:
     return cleaning.repair_json(orderitems)
 
 
-def nested_null(fields_item: Column, item_text: Column, key: str) -> Column:
-    """JSON_VALUE semantics for one key: objects and arrays give null."""
-    value = fields_item
-    kind = F.get_json_object(item_text, f"$.{key}")
-    return F.when(json_kind(kind) == "scalar", value).when(kind.isNull(), value)
+def nested_null(value: Column) -> Column:
+    """JSON_VALUE semantics: a value holding an object or array (as JSON text) gives null."""
+    return F.when(json_kind(value) == "scalar", value)
 
 
 COMBO_COLUMNS = table("products_combo_detail_items")
@@ -109,7 +111,8 @@ def combo_columns(fields: Column, mode: str = "safe") -> list[Column]:
 def combo_components(bundle_docs: DataFrame, items_text: str = "items", keep: tuple = (), mode: str = "safe") -> DataFrame:
     """Typed bundle components: one row per leaf of each bundle's two-level ``items``."""
     leaves = unnest_json_nested(bundle_docs, items_text, keep)
-    leaves = leaves.where(json_kind(F.col("value")) == "object").withColumn("fields", F.from_json("value", RECORD))
+    leaves = leaves.where(json_kind(F.col("value")) == "object").withColumn(
+        "fields", F.from_json("value", string_struct(COMBO_COLUMNS.names)))
     return leaves.select(*keep, *combo_columns(F.col("fields"), mode))
 
 

@@ -21,7 +21,7 @@ from tillflow.schemas import table
 from tillflow.scope import Scope
 from tillflow.session import run_folder
 from tillflow.sinks.warehouse import ORDER_PARTITIONS, Warehouse, order_month
-from tillflow.sources.landed import (docs, latest_usable_docs, page_records, read_table, run_day)
+from tillflow.sources.landed import (docs, latest_usable_docs, page_records, parsed_pages, read_table, run_day)
 from tillflow.sources.paging import ORDER_SCOPE, scope_pages, scope_status
 
 # Columns of the stored header table, in stored order.
@@ -42,7 +42,7 @@ def typed_headers(records: DataFrame) -> DataFrame:
     """
     keep = [c for c in PAGE_KEEP if c in records.columns]
     recs = records.withColumnRenamed("outlet_name", "_page_outlet")
-    typed = conform(recs, "close_order", keep=(*keep, "_page_outlet"), rules=header_rules())
+    typed = conform(recs, "close_order", keep=(*keep, "_page_outlet"), rules=header_rules(), text="record")
     return typed.withColumn("outlet_name", F.col("_page_outlet")).drop("_page_outlet")
 
 
@@ -63,7 +63,8 @@ def latest_order_docs(spark: SparkSession, root: str) -> DataFrame:
 
 def typed_details(latest: DataFrame) -> DataFrame:
     """Order documents typed into the declared detail columns, plus ``doc_id``."""
-    return conform(latest, "close_order_detail", keep=("doc_id", "run_id", "requested_id"), rules=detail_rules())
+    return conform(latest, "close_order_detail", keep=("doc_id", "run_id", "requested_id"), rules=detail_rules(),
+                   text="data")
 
 
 def order_details(spark: SparkSession, root: str) -> DataFrame:
@@ -120,18 +121,22 @@ def order_items(spark: SparkSession, root: str, outlet: str | None = None,
 # Applying complete extracts to the header table
 
 
-def scope_header_rows(spark: SparkSession, root: str) -> DataFrame:
+def order_pages(spark: SparkSession, root: str, landed: DataFrame | None = None) -> DataFrame:
+    return landed if landed is not None else read_table(spark, root, "order_pages")
+
+
+def scope_header_rows(spark: SparkSession, root: str, landed: DataFrame | None = None) -> DataFrame:
     """Typed header records of complete scopes, one copy per page, with scope time."""
-    landed = read_table(spark, root, "order_pages")
+    landed = order_pages(spark, root, landed)
     status = scope_status(landed, ORDER_SCOPE).where("complete")
     recs = page_records(scope_pages(landed, ORDER_SCOPE))
     typed = typed_headers(recs)
     return typed.join(status.select(*ORDER_SCOPE, "scope_time", "last_page"), ORDER_SCOPE, "inner")
 
 
-def scope_days(spark: SparkSession, root: str) -> DataFrame:
+def scope_days(spark: SparkSession, root: str, landed: DataFrame | None = None) -> DataFrame:
     """Every (outlet, day) of every complete scope's window, with the scope's time."""
-    landed = read_table(spark, root, "order_pages")
+    landed = order_pages(spark, root, landed)
     status = scope_status(landed, ORDER_SCOPE).where("complete")
     run_kind = landed.select(*ORDER_SCOPE, "run_kind").dropDuplicates(ORDER_SCOPE)
     return (status.join(run_kind, ORDER_SCOPE, "left")
@@ -178,19 +183,20 @@ def stored_headers(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "stored_orders").select(*STORED_HEADER)
 
 
-def daily_supply(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
-    days = scope_days(spark, root).where(
+def daily_supply(spark: SparkSession, root: str, day: dt.date, landed: DataFrame | None = None) -> DataFrame:
+    days = scope_days(spark, root, landed).where(
         (F.col("run_kind") == "daily") & (F.col("window_start") == F.lit(day)) & (F.col("window_end") == F.lit(day)))
     return choose_supply(days)
 
 
-def range_supply(spark: SparkSession, root: str, start: dt.date, end: dt.date) -> DataFrame:
-    days = scope_days(spark, root).where(F.col("day").between(F.lit(start), F.lit(end)))
+def range_supply(spark: SparkSession, root: str, start: dt.date, end: dt.date,
+                 landed: DataFrame | None = None) -> DataFrame:
+    days = scope_days(spark, root, landed).where(F.col("day").between(F.lit(start), F.lit(end)))
     return choose_supply(days)
 
 
 def load_orders(spark: SparkSession, root: str, supply: DataFrame, same_day: bool, stamp,
-                warehouse: Warehouse) -> DataFrame:
+                warehouse: Warehouse, landed: DataFrame | None = None) -> DataFrame:
     """Replace the supplied slices of headers, details and lines; return the new header table.
 
     Details and lines are replaced through both the old keys (stored headers
@@ -199,7 +205,7 @@ def load_orders(spark: SparkSession, root: str, supply: DataFrame, same_day: boo
     """
     supply = warehouse.stage("supply", supply)
     stored = stored_headers(spark, root)
-    batch = supplied_headers(scope_header_rows(spark, root), supply, same_day, stamp)
+    batch = supplied_headers(scope_header_rows(spark, root, landed), supply, same_day, stamp)
     batch = warehouse.stage("header_batch", batch)
     new_headers = apply_supply(stored, supply, batch)
     headers = warehouse.overwrite("close_order", new_headers.withColumn("order_month", order_month("order_date")),
@@ -212,6 +218,7 @@ def load_orders(spark: SparkSession, root: str, supply: DataFrame, same_day: boo
     touched = warehouse.stage("touched_keys", touched)
 
     latest = latest_order_docs(spark, root).join(batch.select(F.col("id").alias("requested_id")), "requested_id", "left_semi")
+    latest = warehouse.stage("latest_docs", latest)
     new_details = typed_details(latest)
     stored_details = read_table(spark, root, "stored_order_details")
     kept_details = stored_details.join(touched.select(try_cast("id", "bigint").alias("id")), "id", "left_anti")
@@ -234,8 +241,10 @@ def daily_order_load(spark: SparkSession, root: str, day: dt.date = dt.date(2024
                      warehouse: Warehouse | None = None) -> DataFrame:
     """Replace one business day of orders of every outlet with its newest complete daily extract."""
     wh = warehouse or Warehouse(spark, run_folder(spark, "daily_order_load"))
-    supply = daily_supply(spark, root, day)
-    out = load_orders(spark, root, supply, False, F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz"), wh)
+    landed = wh.stage("parsed_pages", parsed_pages(read_table(spark, root, "order_pages")))
+    supply = daily_supply(spark, root, day, landed)
+    stamp = F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
+    out = load_orders(spark, root, supply, False, stamp, wh, landed)
     return out.select(*HEADER_REPORT)
 
 
@@ -243,7 +252,8 @@ def order_backfill(spark: SparkSession, root: str, start: dt.date = dt.date(2024
                    end: dt.date = dt.date(2024, 9, 11), warehouse: Warehouse | None = None) -> DataFrame:
     """Replace an inclusive range of days, each from its newest complete extract, in one job."""
     wh = warehouse or Warehouse(spark, run_folder(spark, "order_backfill"))
-    supply = range_supply(spark, root, start, end)
+    landed = wh.stage("parsed_pages", parsed_pages(read_table(spark, root, "order_pages")))
+    supply = range_supply(spark, root, start, end, landed)
     stamp = F.to_timestamp_ntz(run_day(F.col("run_id")).cast("string"))
-    out = load_orders(spark, root, supply, True, stamp, wh)
+    out = load_orders(spark, root, supply, True, stamp, wh, landed)
     return out.select(*HEADER_REPORT)

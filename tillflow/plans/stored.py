@@ -19,7 +19,7 @@ from tillflow.schemas import table
 from tillflow.scope import Scope
 from tillflow.session import run_folder
 from tillflow.sinks.warehouse import ORDER_PARTITIONS, Warehouse, order_month
-from tillflow.sources.landed import docs, page_records, read_table, run_day
+from tillflow.sources.landed import docs, page_records, parsed_pages, read_table, run_day
 from tillflow.sources.paging import ORDER_SCOPE, scope_status
 
 
@@ -130,8 +130,8 @@ def legacy_lines(docs_df: DataFrame) -> DataFrame:
     """Typed lines of repaired legacy item text, with the legacy procedure's conversions."""
     ex = explode_items(docs_df.where("parses"), "repaired", ("detail_id", "order_date", "outlet_name"))
     cols = item_columns(F.col("fields"), mode="compat")
-    ex = ex.select("detail_id", "order_date", "outlet_name", "ordinal", "item", *cols)
-    return ex.withColumn("products", nested_null(F.col("products"), F.col("item"), "products"))
+    ex = ex.select("detail_id", "order_date", "outlet_name", "ordinal", *cols)
+    return ex.withColumn("products", nested_null(F.col("products")))
 
 
 def order_items_legacy(spark, root, outlet: str | None = None, start=None, end=None,
@@ -326,7 +326,7 @@ def insert_select(spark, root, warehouse: Warehouse | None = None) -> DataFrame:
     schema = ITEM_COLUMNS
     ex = explode_items(legacy_documents(spark, root).where("parses"), "repaired", ())
     raw = [legacy_value(F.col("fields")[f.name], f.name) for f in schema.struct.fields]
-    raw[schema.names.index("products")] = nested_null(raw[schema.names.index("products")], F.col("item"), "products")
+    raw[schema.names.index("products")] = nested_null(raw[schema.names.index("products")])
     values = ex.select(F.array(*raw).alias("v"))
     typed = [convert(F.col("v")[i], f.dataType).alias(f.name) for i, f in enumerate(schema.struct.fields)]
     errors = F.lit(False)
@@ -392,8 +392,9 @@ def replace_scope(spark, root, outlet: str | None = None, start=None, end=None,
 
 def scope_diff(spark, root, start=dt.date(2024, 9, 9), end=dt.date(2024, 9, 20)) -> DataFrame:
     """What reloading each outlet and day from its newest complete extract would change."""
-    supply = choose_supply(scope_days(spark, root).where(F.col("day").between(F.lit(start), F.lit(end))))
-    landed = supplied_headers(scope_header_rows(spark, root), supply, True, F.lit(None).cast("timestamp_ntz"))
+    pages = parsed_pages(read_table(spark, root, "order_pages")).persist()
+    supply = choose_supply(scope_days(spark, root, pages).where(F.col("day").between(F.lit(start), F.lit(end))))
+    landed = supplied_headers(scope_header_rows(spark, root, pages), supply, True, F.lit(None).cast("timestamp_ntz"))
     landed = landed.select("id", "outlet_name", F.to_date("order_date").alias("business_day"),
                            F.col("status").alias("new_status"), F.col("total_amount").alias("new_total"))
     slices = supply.select("outlet_name", F.col("day").alias("business_day"))

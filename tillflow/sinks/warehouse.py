@@ -52,8 +52,12 @@ class Warehouse:
         return self.spark.read.parquet(path)
 
     def overwrite(self, name: str, df: DataFrame, partition_by: tuple = ()) -> DataFrame:
-        """Replace the whole table with ``df`` (staged first, so ``df`` may read the table)."""
-        staged = self.stage(name, df, partition_by)
+        """Replace the whole table with ``df``.
+
+        When the table exists, ``df`` is staged first, since it may read the
+        table it replaces; a new table is written directly.
+        """
+        staged = self.stage(name, df, partition_by) if self.exists(name) else df
         writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -30,6 +30,8 @@ def pages(df: DataFrame) -> DataFrame:
     ``records`` (array<string> of record JSON text, null unless data is an
     array) and ``last_page``.
     """
+    if "usable" in df.columns:
+        return df
     env = F.from_json("body", LIST_ENVELOPE)
     return (df.dropDuplicates(["page_id"])
             .withColumn("valid", is_json(F.col("body")))
@@ -40,6 +42,11 @@ def pages(df: DataFrame) -> DataFrame:
             .drop("_env"))
 
 
+def parsed_pages(df: DataFrame) -> DataFrame:
+    """Pages parsed once, without the raw body, for jobs that read them several times."""
+    return pages(df).drop("body")
+
+
 def usable_pages(df: DataFrame) -> DataFrame:
     """Pages with status 200, a valid body and a data array."""
     return pages(df).where(F.col("usable") & F.col("records").isNotNull())
@@ -61,12 +68,19 @@ def record_pairs(records: DataFrame) -> DataFrame:
 
 def docs(df: DataFrame) -> DataFrame:
     """Distinct landed documents with ``valid``, ``usable`` and ``data`` (object JSON text)."""
+    if "usable" in df.columns:
+        return df
     return (df.dropDuplicates(["doc_id"])
             .withColumn("valid", is_json(F.col("body")))
             .withColumn("usable", (F.col("http_status") == 200) & F.col("valid"))
             .withColumn("data", F.when(F.col("valid"), F.from_json("body", DETAIL_ENVELOPE).getField("data"))))
 
 
+def parsed_docs(df: DataFrame) -> DataFrame:
+    """Documents parsed once, without the raw body."""
+    return docs(df).drop("body")
+
+
 def newest(df: DataFrame, keys: list[str], order: tuple = ("fetched_at", "doc_id")) -> DataFrame:
     """The row with the greatest ``order`` tuple per key.
 
@@ -86,7 +100,10 @@ def latest_usable_docs(df: DataFrame, keys: list[str] | None = None, entity: str
     d = docs(df)
     if entity is not None:
         d = d.where(F.col("entity") == entity)
-    return newest(d.where("usable").drop("body", "valid", "usable"), keys or ["requested_id"])
+    d = d.where("usable").drop("valid", "usable")
+    if "body" in d.columns:
+        d = d.drop("body")
+    return newest(d, keys or ["requested_id"])
 
 
 def items(doc_data: Column, key: str = "orderitems") -> Column:
