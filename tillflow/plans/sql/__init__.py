@@ -17,7 +17,19 @@ def statement(name: str) -> str:
     for part in ("pairs", "latest", "legacy", "catalog", "cdocs"):
         shared = (_DIR / f"_{part}.sql").read_text().split("\n", 1)[1].rstrip()
         text = text.replace("{" + part + "}", shared)
-    return text
+        if part == "cdocs":
+            text = text.replace("{cdocs_body}", shared.replace("WITH ", "", 1))
+    return text.replace("{declared}", _declared_case())
+
+
+def _declared_case() -> str:
+    """SQL deciding whether a record key is a declared column of its entity's table."""
+    from tillflow.schemas import TABLES
+    arms = []
+    for entity in ("close_order", "products", "products_combo"):
+        names = ", ".join(f"'{n}'" for n in TABLES[entity].names)
+        arms.append(f"WHEN entity = '{entity}' THEN key_name IN ({names})")
+    return "(CASE " + " ".join(arms) + " ELSE false END)"
 
 
 def statements() -> dict[str, str]:

@@ -13,8 +13,8 @@ from tillflow.functions.json import is_json
 from tillflow.functions.literal import literal_to_json as literal_struct
 from tillflow.operators.conform import convert
 from tillflow.operators.unnest import ITEM_COLUMNS, explode_items, item_columns, nested_null
-from tillflow.plans.orders import (STORED_HEADER, latest_order_docs, scope_header_rows, stored_headers,
-                                   typed_headers, choose_supply, scope_days, supplied_headers)
+from tillflow.plans.orders import (STORED_HEADER, choose_supply, load_orders, scope_days, scope_header_rows,
+                                   stored_headers, supplied_headers, typed_headers)
 from tillflow.schemas import table
 from tillflow.scope import Scope
 from tillflow.session import run_folder
@@ -359,34 +359,26 @@ def replace_scope(spark, root, outlet: str | None = None, start=None, end=None,
                   warehouse: Warehouse | None = None) -> DataFrame:
     """Replace one outlet's day window of headers with run ``run_id``'s extract.
 
-    The result is the stored rows outside the slice plus the batch; it is
-    staged before the table is overwritten, and children are replaced through
-    the old and the new keys. An incomplete extract changes nothing.
+    The result is the stored rows outside the slice plus the batch (every
+    record of the run's pages for the outlet, one per id, the higher page
+    winning). It is staged before the tables are overwritten, and details and
+    lines are replaced through the old and the new keys. An incomplete extract
+    changes nothing.
     """
     o = outlet if outlet is not None else default_outlet(spark, root)
     if run_id is None:
         run_id, s0, e0 = _default_run(spark, root, o)
         start, end = start or s0, end or e0
     wh = warehouse or Warehouse(spark, run_folder(spark, "replace_scope"))
-    landed = read_table(spark, root, "order_pages").where((F.col("run_id") == run_id) & (F.col("outlet_name") == o))
-    status = scope_status(landed, ORDER_SCOPE)
-    complete = status.where("complete").limit(1).count() > 0
-    stored = stored_headers(spark, root)
-    if not complete:
-        return wh.overwrite("close_order", stored).select(*REPLACE_REPORT)
-    rows = typed_headers(page_records(landed))
-    best = F.max(F.struct("page", "ordinal", *[c for c in STORED_HEADER if c not in ("id", "timestamp")]))
-    batch = rows.groupBy("id").agg(best.alias("_b")).select(
-        "id", *[F.col(f"_b.{c}").alias(c) for c in STORED_HEADER if c not in ("id", "timestamp")])
-    batch = batch.withColumn("timestamp", F.to_timestamp_ntz(run_day(F.lit(run_id)).cast("string")))
-    batch = wh.stage("batch", batch.select(*STORED_HEADER))
-    scope = Scope(o, start, end)
-    new = stored.where(scope.outside()).join(batch.select("id"), "id", "left_anti").unionByName(batch)
-    old_keys = stored.where(scope.predicate()).select("id")
-    touched = wh.stage("touched_keys", old_keys.unionByName(batch.select("id")).distinct())
-    kept_details = details(spark, root).join(touched.select(try_cast(F.col("id"), "bigint").alias("id")), "id", "left_anti")
-    wh.overwrite("close_order_detail", kept_details)
-    out = wh.overwrite("close_order", new.withColumn("order_month", order_month("order_date")), ORDER_PARTITIONS)
+    landed = wh.stage("parsed_pages", parsed_pages(read_table(spark, root, "order_pages").where(
+        (F.col("run_id") == run_id) & (F.col("outlet_name") == o))))
+    status = wh.stage("scope_status", scope_status(landed, ORDER_SCOPE).where("complete"))
+    if status.limit(1).count() == 0:
+        return wh.overwrite("close_order", stored_headers(spark, root)).select(*REPLACE_REPORT)
+    supply = status.select("run_id", "outlet_name", "window_start", "window_end", "scope_time",
+                           F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
+    stamp = F.to_timestamp_ntz(run_day(F.col("run_id")).cast("string"))
+    out = load_orders(spark, root, supply, False, stamp, wh, landed)
     return out.select(*REPLACE_REPORT)
 
 
