@@ -281,15 +281,17 @@ def isolate_failed_outlets(spark: SparkSession, root: str) -> DataFrame:
     pages_agg = per_page.groupBy(*ORDER_SCOPE).agg(
         F.sum("page_ok").cast("int").alias("pages_ok"),
         F.sum(1 - F.col("page_ok")).cast("int").alias("failed_pages"))
-    lasts = p.where("ok").groupBy(*ORDER_SCOPE).agg(F.collect_set("last_page").alias("_lasts"))
     d = docs(read_table(spark, root, "order_docs"))
     per_doc = d.groupBy("run_id", "outlet_name", "requested_id").agg(F.max(F.col("usable").cast("int")).alias("u"))
     docs_failed = per_doc.groupBy("run_id", "outlet_name").agg(F.sum(1 - F.col("u")).cast("int").alias("docs_failed"))
+    expected_n = first.select(*ORDER_SCOPE, F.col("_b.last_page").alias("_n"))
+    disagree = (p.where("ok").join(expected_n, ORDER_SCOPE, "inner").groupBy(*ORDER_SCOPE)
+                .agg(F.max((F.col("last_page") != F.col("_n")).cast("int")).alias("_disagree")))
     scopes = landed.select(*ORDER_SCOPE).distinct()
     out = (scopes.join(first, ORDER_SCOPE, "left").join(pages_agg, ORDER_SCOPE, "left")
-           .join(lasts, ORDER_SCOPE, "left").join(docs_failed, ["run_id", "outlet_name"], "left"))
+           .join(disagree, ORDER_SCOPE, "left").join(docs_failed, ["run_id", "outlet_name"], "left"))
     expected = F.col("_b.last_page")
-    agreed = F.coalesce(F.forall("_lasts", lambda x: x == expected), F.lit(True))
+    agreed = F.coalesce(F.col("_disagree"), F.lit(0)) == 0
     docs_bad = F.coalesce(F.col("docs_failed"), F.lit(0))
     ok = expected.isNotNull() & (F.col("pages_ok") == expected) & agreed & (docs_bad == 0)
     return out.select(*ORDER_SCOPE, expected.alias("pages_expected"), "pages_ok", "failed_pages",

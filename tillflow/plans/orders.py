@@ -126,12 +126,12 @@ def order_pages(spark: SparkSession, root: str, landed: DataFrame | None = None)
 
 
 def scope_header_rows(spark: SparkSession, root: str, landed: DataFrame | None = None) -> DataFrame:
-    """Typed header records of complete scopes, one copy per page, with scope time."""
+    """Typed header records of landed pages, one copy (the newest usable) per page.
+
+    Completeness is applied by joining with a supply of complete scopes.
+    """
     landed = order_pages(spark, root, landed)
-    status = scope_status(landed, ORDER_SCOPE).where("complete")
-    recs = page_records(scope_pages(landed, ORDER_SCOPE))
-    typed = typed_headers(recs)
-    return typed.join(status.select(*ORDER_SCOPE, "scope_time", "last_page"), ORDER_SCOPE, "inner")
+    return typed_headers(page_records(scope_pages(landed, ORDER_SCOPE)))
 
 
 def scope_days(spark: SparkSession, root: str, landed: DataFrame | None = None) -> DataFrame:
@@ -145,20 +145,27 @@ def scope_days(spark: SparkSession, root: str, landed: DataFrame | None = None)
 
 def choose_supply(days: DataFrame) -> DataFrame:
     """For each outlet and day, the newest complete scope (by scope time, then run id)."""
-    best = F.max(F.struct("scope_time", "run_id", "window_start", "window_end"))
+    best = F.max(F.struct("scope_time", "run_id", "window_start", "window_end", "last_page"))
     return (days.groupBy("outlet_name", "day").agg(best.alias("_b"))
             .select("outlet_name", "day", F.col("_b.run_id").alias("run_id"),
                     F.col("_b.window_start").alias("window_start"), F.col("_b.window_end").alias("window_end"),
-                    F.col("_b.scope_time").alias("scope_time")))
+                    F.col("_b.scope_time").alias("scope_time"), F.col("_b.last_page").alias("last_page")))
 
 
 def supplied_headers(rows: DataFrame, supply: DataFrame, same_day: bool, stamp) -> DataFrame:
     """Header rows each chosen scope supplies, one per id, typed as stored headers.
 
     With ``same_day`` a scope supplies only records whose order date is the
-    chosen day. An id listed twice keeps the row of the higher page.
+    chosen day. Only pages 1..last_page of a scope are read. An id listed
+    twice keeps the row of the higher page.
+
+    The supply has one row per outlet and day, a number set by the outlets
+    and the day window rather than by data volume, so it is broadcast and the
+    records, however skewed by outlet, are not shuffled for this join.
     """
-    r = rows.drop("scope_time").join(supply, ["run_id", "outlet_name", "window_start", "window_end"], "inner")
+    r = rows.drop("scope_time", "last_page").join(
+        F.broadcast(supply), ["run_id", "outlet_name", "window_start", "window_end"], "inner")
+    r = r.where(F.col("page") <= F.greatest(F.col("last_page"), F.lit(1)))
     if same_day:
         r = r.where(F.to_date("order_date") == F.col("day"))
     best = Window.partitionBy("id").orderBy(F.col("scope_time").desc(), F.col("page").desc(), F.col("ordinal").desc())
@@ -172,7 +179,7 @@ def apply_supply(stored: DataFrame, supply: DataFrame, batch: DataFrame) -> Data
     A stored row whose id the batch carries is replaced too, so the result has
     one row per id. Rows with null outlet or date are never in a slice.
     """
-    slices = supply.select("outlet_name", "day").distinct()
+    slices = F.broadcast(supply.select("outlet_name", "day").distinct())
     keep = (stored.withColumn("day", F.to_date("order_date"))
             .join(slices, ["outlet_name", "day"], "left_anti").drop("day")
             .join(batch.select("id"), "id", "left_anti"))
@@ -211,7 +218,7 @@ def load_orders(spark: SparkSession, root: str, supply: DataFrame, same_day: boo
     headers = warehouse.overwrite("close_order", new_headers.withColumn("order_month", order_month("order_date")),
                                   ORDER_PARTITIONS)
 
-    slices = supply.select("outlet_name", "day").distinct()
+    slices = F.broadcast(supply.select("outlet_name", "day").distinct())
     old_keys = (stored.withColumn("day", F.to_date("order_date")).join(slices, ["outlet_name", "day"], "left_semi")
                 .select("id"))
     touched = old_keys.unionByName(batch.select("id")).distinct()

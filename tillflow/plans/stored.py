@@ -375,7 +375,7 @@ def replace_scope(spark, root, outlet: str | None = None, start=None, end=None,
     status = wh.stage("scope_status", scope_status(landed, ORDER_SCOPE).where("complete"))
     if status.limit(1).count() == 0:
         return wh.overwrite("close_order", stored_headers(spark, root)).select(*REPLACE_REPORT)
-    supply = status.select("run_id", "outlet_name", "window_start", "window_end", "scope_time",
+    supply = status.select("run_id", "outlet_name", "window_start", "window_end", "scope_time", "last_page",
                            F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
     stamp = F.to_timestamp_ntz(run_day(F.col("run_id")).cast("string"))
     out = load_orders(spark, root, supply, False, stamp, wh, landed)

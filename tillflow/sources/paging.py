@@ -16,28 +16,45 @@ ORDER_SCOPE = ["run_id", "outlet_name", "window_start", "window_end"]
 CATALOG_SCOPE = ["run_id", "outlet_name", "entity", "window_start", "window_end"]
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where null equals null (catalog scopes have no window)."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def scope_status(landed: DataFrame, scope: list[str]) -> DataFrame:
     """Completeness of every scope of landed pages.
 
     Complete means: usable copies (status 200, valid JSON, data array) exist
     for pages 1..N, N being page 1's ``meta.last_page``, and no usable page
     reports another last page. ``scope_time`` is the latest usable fetch.
+
+    Two aggregations, both combined map-side: first N per scope from page 1,
+    then per (scope, page) and per scope the pages present and disagreements.
+    Nothing per scope is collected, so a scope with very many pages costs no
+    more memory than a small one.
     """
-    p = pages(landed).withColumn("ok", F.col("usable") & F.col("records").isNotNull())
-    first = (F.col("page") == 1) & F.col("ok")
-    agg = p.groupBy(*scope).agg(
-        F.min(F.when(first, F.col("last_page"))).alias("_n_min"),
-        F.max(F.when(first, F.col("last_page"))).alias("_n_max"),
-        F.max(F.when(F.col("ok"), F.col("fetched_at"))).alias("scope_time"),
-        F.collect_set(F.when(F.col("ok"), F.col("page"))).alias("_pages"),
-        F.collect_set(F.when(F.col("ok"), F.col("last_page"))).alias("_lasts"),
-    )
+    p = (pages(landed).withColumn("ok", F.col("usable") & F.col("records").isNotNull())
+         .select(*scope, "page", "last_page", "fetched_at", "ok"))
+    first = (p.where((F.col("page") == 1) & F.col("ok")).groupBy(*scope)
+             .agg(F.min("last_page").alias("_n_min"), F.max("last_page").alias("_n_max")))
+    all_scopes = p.groupBy(*scope).agg(F.max(F.when(F.col("ok"), F.col("fetched_at"))).alias("scope_time"))
+    with_n = join_null_safe(p.where("ok"), first, scope, "inner")
     need = F.greatest(F.col("_n_min"), F.lit(1))
-    have = F.size(F.filter("_pages", lambda x: (x >= 1) & (x <= need)))
-    agreed = F.coalesce(F.forall("_lasts", lambda x: x == F.col("_n_min")), F.lit(True))
+    per_page = (with_n.groupBy(*scope, "page", "_n_min")
+                .agg(F.max((F.col("last_page").isNotNull() & (F.col("last_page") != F.col("_n_min"))).cast("int"))
+                     .alias("_disagree")))
+    counted = per_page.groupBy(*scope).agg(
+        F.sum(F.when((F.col("page") >= 1) & (F.col("page") <= need), 1).otherwise(0)).alias("_have"),
+        F.max("_disagree").alias("_disagree"))
+    out = join_null_safe(join_null_safe(all_scopes, first, scope, "left"), counted, scope, "left")
     complete = (F.col("_n_min").isNotNull() & (F.col("_n_min") == F.col("_n_max"))
-                & (have == need) & agreed)
-    return agg.select(*scope, F.col("_n_min").alias("last_page"), "scope_time",
+                & (F.col("_have") == F.greatest(F.col("_n_min"), F.lit(1))) & (F.col("_disagree") == 0))
+    return out.select(*scope, F.col("_n_min").alias("last_page"), "scope_time",
                       F.coalesce(complete, F.lit(False)).alias("complete"))
 
 
@@ -55,22 +72,29 @@ def paged_read(landed: DataFrame, scope: list[str]) -> DataFrame:
 
     The scan stops at the first page without a usable copy.
     """
-    p = pages(landed).where(F.col("usable") & F.col("records").isNotNull())
-    w_best = Window.partitionBy(*scope, "page").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
-    best = p.withColumn("_r", F.row_number().over(w_best)).where("_r = 1")
+    p = (pages(landed).where(F.col("usable") & F.col("records").isNotNull())
+         .select(*scope, "page", "page_id", "last_page", F.size("records").alias("records"), "fetched_at"))
+    best = (p.groupBy(*scope, "page").agg(F.max(F.struct("fetched_at", "page_id", "last_page", "records")).alias("_b"))
+            .select(*scope, "page", "_b.*"))
     w = Window.partitionBy(*scope).orderBy("page")
     step = (F.when(F.col("page") == 1, F.lit(True))
             .otherwise((F.lag("page").over(w) == F.col("page") - 1) & (F.col("page") <= F.lag("last_page").over(w))))
     reached = F.min(F.coalesce(step, F.lit(False)).cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0))
     return (best.withColumn("_read", reached == 1).where("_read")
-            .select(*scope, "page", "page_id", "last_page", F.size("records").alias("records"), "fetched_at"))
+            .select(*scope, "page", "page_id", "last_page", "records", "fetched_at"))
+
 
+def join_scopes(pages_df: DataFrame, scopes: DataFrame, keys: list[str]) -> DataFrame:
+    """Pages of the given scopes, with the scopes' other columns; keys compare null-safely.
 
-def semi_join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``left`` with a match in ``right``, comparing keys null-safely (catalog scopes have no window)."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys]).distinct()
+    Catalog scopes have no window, so their window keys are null. The scope
+    list has one row per outlet and entity (or run), a size set by the number
+    of outlets and runs rather than by data volume, so it is broadcast.
+    """
+    extra = [c for c in scopes.columns if c not in keys]
+    r = scopes.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *extra)
     cond = None
     for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        c = pages_df[k].eqNullSafe(r[f"_r_{k}"])
         cond = c if cond is None else cond & c
-    return left.join(r, cond, "left_semi")
+    return pages_df.join(F.broadcast(r), cond, "inner").drop(*[f"_r_{k}" for k in keys])
