@@ -264,3 +264,18 @@ def order_backfill(spark: SparkSession, root: str, start: dt.date = dt.date(2024
     stamp = F.to_timestamp_ntz(run_day(F.col("run_id")).cast("string"))
     out = load_orders(spark, root, supply, True, stamp, wh, landed)
     return out.select(*HEADER_REPORT)
+
+
+def product_sales(spark: SparkSession, root: str, outlet: str | None = None,
+                  start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Sales per outlet, business day and product from active lines of the newest order documents.
+
+    Voided lines (status V) are left out. The aggregation combines map-side,
+    so an outlet or product holding most lines is reduced within each task
+    before the shuffle.
+    """
+    lines = order_item_lines(latest_order_docs(spark, root), order_outlets(spark, root), Scope(outlet, start, end))
+    active = lines.where(F.col("status") == "A")
+    return (active.groupBy("outlet_name", "order_date", "product_id")
+            .agg(F.max("product_name").alias("product_name"), F.count("*").alias("lines"),
+                 F.sum("qty").cast("bigint").alias("quantity"), F.sum("amount").alias("amount")))
