@@ -20,7 +20,7 @@ from tillflow.operators.unnest import order_lines
 from tillflow.schemas import table
 from tillflow.scope import Scope
 from tillflow.session import run_folder
-from tillflow.sinks.warehouse import ORDER_PARTITIONS, Warehouse, order_month
+from tillflow.sinks.warehouse import ORDER_PARTITIONS, Warehouse, with_order_partitions, without_partitions
 from tillflow.sources.landed import (docs, latest_usable_docs, page_records, parsed_pages, read_table, run_day)
 from tillflow.sources.paging import ORDER_SCOPE, scope_pages, scope_status
 
@@ -215,14 +215,12 @@ def load_orders(spark: SparkSession, root: str, supply: DataFrame, same_day: boo
     batch = supplied_headers(scope_header_rows(spark, root, landed), supply, same_day, stamp)
     batch = warehouse.stage("header_batch", batch)
     new_headers = apply_supply(stored, supply, batch)
-    headers = warehouse.overwrite("close_order", new_headers.withColumn("order_month", order_month("order_date")),
-                                  ORDER_PARTITIONS)
+    headers = warehouse.overwrite("close_order", with_order_partitions(new_headers), ORDER_PARTITIONS)
 
     slices = F.broadcast(supply.select("outlet_name", "day").distinct())
     old_keys = (stored.withColumn("day", F.to_date("order_date")).join(slices, ["outlet_name", "day"], "left_semi")
                 .select("id"))
     touched = old_keys.unionByName(batch.select("id")).distinct()
-    touched = warehouse.stage("touched_keys", touched)
 
     latest = latest_order_docs(spark, root).join(batch.select(F.col("id").alias("requested_id")), "requested_id", "left_semi")
     latest = warehouse.stage("latest_docs", latest)
@@ -241,7 +239,7 @@ def load_orders(spark: SparkSession, root: str, supply: DataFrame, same_day: boo
     report = (supply.groupBy("outlet_name").agg(F.count("*").alias("days_replaced"))
               .withColumn("replaced", F.lit(True)))
     warehouse.overwrite("load_report", report)
-    return headers.drop("order_month")
+    return without_partitions(headers)
 
 
 def daily_order_load(spark: SparkSession, root: str, day: dt.date = dt.date(2024, 9, 16),

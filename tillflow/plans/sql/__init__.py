@@ -14,7 +14,7 @@ _DIR = Path(__file__).parent
 
 def statement(name: str) -> str:
     text = (_DIR / f"{name}.sql").read_text()
-    for part in ("pairs", "latest", "legacy", "catalog", "cdocs"):
+    for part in ("pairs", "latest", "legacy", "catalog", "cdocs", "scopes"):
         shared = (_DIR / f"_{part}.sql").read_text().split("\n", 1)[1].rstrip()
         text = text.replace("{" + part + "}", shared)
         if part == "cdocs":

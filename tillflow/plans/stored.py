@@ -18,7 +18,7 @@ from tillflow.plans.orders import (STORED_HEADER, choose_supply, load_orders, sc
 from tillflow.schemas import table
 from tillflow.scope import Scope
 from tillflow.session import run_folder
-from tillflow.sinks.warehouse import ORDER_PARTITIONS, Warehouse, order_month
+from tillflow.sinks.warehouse import ORDER_PARTITIONS, Warehouse, with_order_partitions
 from tillflow.sources.landed import docs, page_records, parsed_pages, read_table, run_day
 from tillflow.sources.paging import ORDER_SCOPE, scope_status
 
@@ -264,9 +264,9 @@ def warehouse_scan(spark, root, warehouse: Warehouse | None = None) -> DataFrame
     d_raw = details(spark, root)
     d = _declared(d_raw, "close_order_detail")
     d = d.join(hk, d.id == hk._num_id, "left").drop("_num_id")
-    wh.overwrite("close_order", h.withColumn("order_month", order_month("order_date")), ORDER_PARTITIONS)
-    wh.overwrite("close_order_detail", d.withColumnRenamed("_outlet", "outlet_name")
-                 .withColumn("order_month", order_month("order_date")), ORDER_PARTITIONS)
+    wh.overwrite("close_order", with_order_partitions(h), ORDER_PARTITIONS)
+    wh.overwrite("close_order_detail", with_order_partitions(d.withColumnRenamed("_outlet", "outlet_name")),
+                 ORDER_PARTITIONS)
     rows = []
     for name, df, extra in (("stored_orders", headers(spark, root), True), ("stored_order_details", d_raw, False)):
         dup_id = df.groupBy("id").count().where("count > 1").count()
@@ -375,6 +375,7 @@ def replace_scope(spark, root, outlet: str | None = None, start=None, end=None,
     status = wh.stage("scope_status", scope_status(landed, ORDER_SCOPE).where("complete"))
     if status.limit(1).count() == 0:
         return wh.overwrite("close_order", stored_headers(spark, root)).select(*REPLACE_REPORT)
+
     supply = status.select("run_id", "outlet_name", "window_start", "window_end", "scope_time", "last_page",
                            F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
     stamp = F.to_timestamp_ntz(run_day(F.col("run_id")).cast("string"))

@@ -15,13 +15,38 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ORDER_PARTITIONS = ("outlet_name", "order_month")
-CATALOG_PARTITIONS = ("outlet_name",)
+# Partition columns are derived and never null, so every partition can be
+# named, replaced and cleared; the data columns (outlet_name, order_date) stay
+# in the files unchanged.
+ORDER_PARTITIONS = ("outlet_part", "order_month")
+CATALOG_PARTITIONS = ("outlet_part",)
+
+
+# Partition value of rows whose outlet or order date is null.
+NO_VALUE = "__none__"
+
+
+def outlet_part(outlet) -> F.Column:
+    col = F.col(outlet) if isinstance(outlet, str) else outlet
+    return F.coalesce(col, F.lit(NO_VALUE))
 
 
 def order_month(day_or_ts) -> F.Column:
     """Partition value of an order table row: 'yyyy-MM' of its order date."""
-    return F.date_format(day_or_ts, "yyyy-MM")
+    col = F.col(day_or_ts) if isinstance(day_or_ts, str) else day_or_ts
+    return F.coalesce(F.date_format(col, "yyyy-MM"), F.lit(NO_VALUE))
+
+
+def with_order_partitions(df: DataFrame, date_col: str = "order_date") -> DataFrame:
+    return df.withColumn("outlet_part", outlet_part("outlet_name")).withColumn("order_month", order_month(date_col))
+
+
+def with_catalog_partitions(df: DataFrame) -> DataFrame:
+    return df.withColumn("outlet_part", outlet_part("outlet_name"))
+
+
+def without_partitions(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in ("outlet_part", "order_month") if c in df.columns])
 
 
 class Warehouse:
@@ -73,6 +98,8 @@ class Warehouse:
         """
         if not self.exists(name):
             return self.overwrite(name, new_rows, partition_by)
+        # Both inputs may read the table being replaced: materialise them first.
+        touched = self.stage(f"{name}_touched", touched.select(*partition_by).distinct())
         staged = self.stage(name, new_rows, partition_by)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(name)))
@@ -102,8 +129,6 @@ class Warehouse:
     def _insert_empty(self, view: str, specs, partition_by: tuple, cols: str) -> None:
         for row in specs:
             spec = ", ".join(f"`{c}` = {_literal(row[c])}" for c in partition_by)
-            if any(row[c] is None for c in partition_by):
-                continue
             self.spark.sql(f"INSERT OVERWRITE TABLE {view} PARTITION ({spec}) SELECT {cols} FROM {view}_empty")
 
 
