@@ -246,7 +246,7 @@ def reject_invalid_rows(spark: SparkSession, root: str, quarantine: str | None =
     checked = header_reasons(recs).select("page_id", "ordinal", F.col("_t_id").alias("id"), "reasons", "valid",
                                           "record", "outlet_name", "run_id")
     checked = checked.persist()
-    (checked.where(~F.col("valid")).write.mode("overwrite")
+    (checked.where(~F.col("valid")).write.mode("append")
      .parquet(quarantine or f"{run_folder(spark, 'reject_invalid_rows')}/quarantine"))
     return checked.select("page_id", "ordinal", "id", "reasons", "valid")
 

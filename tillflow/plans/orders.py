@@ -112,7 +112,7 @@ def order_items(spark: SparkSession, root: str, outlet: str | None = None,
     doc_id, so no order silently loses its lines.
     """
     rejects = unparseable_docs(spark, root)
-    rejects.write.mode("overwrite").parquet(reject_path or f"{run_folder(spark, 'order_items')}/rejected_docs")
+    rejects.write.mode("append").parquet(reject_path or f"{run_folder(spark, 'order_items')}/rejected_docs")
     lines = order_item_lines(latest_order_docs(spark, root), order_outlets(spark, root), Scope(outlet, start, end))
     return lines.select(*ITEM_REPORT)
 

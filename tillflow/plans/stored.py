@@ -139,7 +139,7 @@ def order_items_legacy(spark, root, outlet: str | None = None, start=None, end=N
     """Order lines unnested from stored legacy item text; details that do not parse are listed."""
     docs_df = legacy_documents(spark, root, outlet, start, end)
     (docs_df.where(~F.col("parses") & F.col("orderitems").isNotNull()).select("detail_id", "order_date", "outlet_name", "orderitems")
-     .write.mode("overwrite").parquet(unparsed_path or f"{run_folder(spark, 'order_items_legacy')}/unparsed"))
+     .write.mode("append").parquet(unparsed_path or f"{run_folder(spark, 'order_items_legacy')}/unparsed"))
     return legacy_lines(docs_df).select(*LEGACY_REPORT)
 
 
