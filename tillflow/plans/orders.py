@@ -21,7 +21,8 @@ from tillflow.schemas import table
 from tillflow.scope import Scope
 from tillflow.session import run_folder
 from tillflow.sinks.warehouse import ORDER_PARTITIONS, Warehouse, with_order_partitions, without_partitions
-from tillflow.sources.landed import (docs, latest_usable_docs, page_records, parsed_pages, read_table, run_day)
+from tillflow.sources.landed import (docs, latest_usable_docs, page_records, parsed_docs, parsed_pages, read_table,
+                                    run_day)
 from tillflow.sources.paging import ORDER_SCOPE, scope_pages, scope_status
 
 # Columns of the stored header table, in stored order.
@@ -55,9 +56,9 @@ def order_headers(spark: SparkSession, root: str) -> DataFrame:
         "status_desc", "modified_time", "customer_name", "customer_email", "outlet_name", "run_id", "page_id")
 
 
-def latest_order_docs(spark: SparkSession, root: str) -> DataFrame:
+def latest_order_docs(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """Newest usable order document per requested id, with its data parsed to a field map."""
-    d = latest_usable_docs(read_table(spark, root, "order_docs"))
+    d = latest_usable_docs(parsed if parsed is not None else read_table(spark, root, "order_docs"))
     return d.withColumn("fields", F.from_json("data", RECORD))
 
 
@@ -77,7 +78,8 @@ def order_details(spark: SparkSession, root: str) -> DataFrame:
 def order_outlets(spark: SparkSession, root: str) -> DataFrame:
     """The outlet of each order id, from its records in usable order pages (any run)."""
     recs = page_records(read_table(spark, root, "order_pages"))
-    return (recs.select(F.col("fields")["id"].alias("order_id"), "outlet_name")
+    order_id = F.from_json("record", "struct<id: string>")["id"]
+    return (recs.select(order_id.alias("order_id"), "outlet_name")
             .groupBy("order_id").agg(F.min("outlet_name").alias("outlet_name")))
 
 
@@ -96,9 +98,9 @@ def order_item_lines(latest: DataFrame, outlets: DataFrame, scope: Scope) -> Dat
     return order_lines(d, "orderitems", keep=("doc_id", "order_date", "outlet_name"))
 
 
-def unparseable_docs(spark: SparkSession, root: str) -> DataFrame:
+def unparseable_docs(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """Order documents fetched with status 200 whose body is not valid JSON."""
-    d = docs(read_table(spark, root, "order_docs"))
+    d = docs(parsed if parsed is not None else read_table(spark, root, "order_docs"))
     return (d.where((F.col("http_status") == 200) & ~F.col("valid"))
             .select("doc_id", "run_id", "outlet_name", "requested_id", "fetched_at", F.lit("invalid_json").alias("reason")))
 
@@ -111,9 +113,12 @@ def order_items(spark: SparkSession, root: str, outlet: str | None = None,
     Documents that cannot be parsed are written to a reject table with their
     doc_id, so no order silently loses its lines.
     """
-    rejects = unparseable_docs(spark, root)
-    rejects.write.mode("append").parquet(reject_path or f"{run_folder(spark, 'order_items')}/rejected_docs")
-    lines = order_item_lines(latest_order_docs(spark, root), order_outlets(spark, root), Scope(outlet, start, end))
+    wh = Warehouse(spark, run_folder(spark, "order_items"))
+    parsed = wh.stage("parsed_docs", parsed_docs(read_table(spark, root, "order_docs")))
+    rejects = unparseable_docs(spark, root, parsed)
+    rejects.write.mode("append").parquet(reject_path or wh.path("rejected_docs"))
+    latest = latest_order_docs(spark, root, parsed)
+    lines = order_item_lines(latest, order_outlets(spark, root), Scope(outlet, start, end))
     return lines.select(*ITEM_REPORT)
 
 
