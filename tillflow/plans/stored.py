@@ -136,10 +136,16 @@ def legacy_lines(docs_df: DataFrame) -> DataFrame:
 
 def order_items_legacy(spark, root, outlet: str | None = None, start=None, end=None,
                        unparsed_path: str | None = None) -> DataFrame:
-    """Order lines unnested from stored legacy item text; details that do not parse are listed."""
-    docs_df = legacy_documents(spark, root, outlet, start, end)
-    (docs_df.where(~F.col("parses") & F.col("orderitems").isNotNull()).select("detail_id", "order_date", "outlet_name", "orderitems")
-     .write.mode("append").parquet(unparsed_path or f"{run_folder(spark, 'order_items_legacy')}/unparsed"))
+    """Order lines unnested from stored legacy item text; details that do not parse are listed.
+
+    The repaired documents are staged once and feed both the list of
+    details that do not parse and the lines.
+    """
+    wh = Warehouse(spark, run_folder(spark, "order_items_legacy"))
+    docs_df = wh.stage("repaired", legacy_documents(spark, root, outlet, start, end).drop("orderitems"))
+    (docs_df.where(~F.col("parses") & F.col("repaired").isNotNull())
+     .select("detail_id", "order_date", "outlet_name", F.col("repaired").alias("orderitems"))
+     .write.mode("append").parquet(unparsed_path or wh.path("unparsed")))
     return legacy_lines(docs_df).select(*LEGACY_REPORT)
 
 
