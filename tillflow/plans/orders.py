@@ -20,7 +20,8 @@ from tillflow.operators.unnest import order_lines
 from tillflow.schemas import table
 from tillflow.scope import Scope
 from tillflow.session import run_folder
-from tillflow.sinks.warehouse import ORDER_PARTITIONS, Warehouse, with_order_partitions, without_partitions
+from tillflow.sinks.warehouse import (ORDER_PARTITIONS, Warehouse, order_month, outlet_part, with_order_partitions,
+                                     without_partitions)
 from tillflow.sources.landed import (docs, latest_usable_docs, page_records, parsed_docs, parsed_pages, read_table,
                                     run_day)
 from tillflow.sources.paging import ORDER_SCOPE, scope_pages, scope_status
@@ -207,39 +208,84 @@ def range_supply(spark: SparkSession, root: str, start: dt.date, end: dt.date,
     return choose_supply(days)
 
 
+def _replace_children(warehouse: Warehouse, name: str, new_rows: DataFrame, keys: DataFrame, key_col: str,
+                      fresh: DataFrame) -> DataFrame:
+    """Replace the children of ``keys`` in table ``name`` by ``new_rows``, partition by partition.
+
+    A table that does not exist yet is written whole from ``fresh`` (its
+    current content, minus the keys) plus the new rows. Otherwise only the
+    partitions holding a key, or receiving a new row, are rewritten.
+    """
+    if not warehouse.exists(name):
+        kept = fresh.join(keys.withColumnRenamed("id", key_col), key_col, "left_anti")
+        return warehouse.overwrite(name, kept.unionByName(new_rows, allowMissingColumns=True), ORDER_PARTITIONS)
+    current = warehouse.read(name)
+    k = keys.withColumnRenamed("id", key_col)
+    touched = (current.join(k, key_col, "left_semi").select(*ORDER_PARTITIONS)
+               .unionByName(new_rows.select(*ORDER_PARTITIONS)).distinct())
+    part = current.join(touched, list(ORDER_PARTITIONS), "left_semi")
+    content = part.join(k, key_col, "left_anti").unionByName(new_rows, allowMissingColumns=True)
+    return warehouse.replace_partitions(name, content, touched, ORDER_PARTITIONS)
+
+
 def load_orders(spark: SparkSession, root: str, supply: DataFrame, same_day: bool, stamp,
                 warehouse: Warehouse, landed: DataFrame | None = None) -> DataFrame:
     """Replace the supplied slices of headers, details and lines; return the new header table.
 
-    Details and lines are replaced through both the old keys (stored headers
-    of the replaced slices) and the new keys (the batch), so orders that left
-    a slice take their children with them.
+    The current state is the warehouse's own tables once they exist (the
+    stored tables seed a new warehouse). Then only touched partitions are
+    rewritten: the replaced (outlet, month)s, those the batch lands in, and
+    any still holding an id the batch carries. Details and lines are replaced
+    through both the old keys (headers of the replaced slices) and the new
+    keys (the batch), so orders that left a slice take their children along.
     """
     supply = warehouse.stage("supply", supply)
-    stored = stored_headers(spark, root)
+    existing = warehouse.exists("close_order")
+    stored = without_partitions(warehouse.read("close_order")) if existing else stored_headers(spark, root)
     batch = supplied_headers(scope_header_rows(spark, root, landed), supply, same_day, stamp)
     batch = warehouse.stage("header_batch", batch)
-    new_headers = apply_supply(stored, supply, batch)
-    headers = warehouse.overwrite("close_order", with_order_partitions(new_headers), ORDER_PARTITIONS)
-
     slices = F.broadcast(supply.select("outlet_name", "day").distinct())
+    # Old and new keys, fixed before the header table is rewritten (``stored`` may read it).
     old_keys = (stored.withColumn("day", F.to_date("order_date")).join(slices, ["outlet_name", "day"], "left_semi")
                 .select("id"))
-    touched = old_keys.unionByName(batch.select("id")).distinct()
+    touched_keys = warehouse.stage("touched_keys", old_keys.unionByName(batch.select("id")).distinct())
+    if not warehouse.exists("close_order_detail"):
+        header_outlets = warehouse.stage("header_outlets",
+                                         stored.select(try_cast(F.col("id"), "bigint").alias("id"), "outlet_name"))
+    else:
+        header_outlets = None
+
+    if existing:
+        current = warehouse.read("close_order")
+        moved = current.join(batch.select("id"), "id", "left_semi").select(*ORDER_PARTITIONS)
+        touched = (slices.select(outlet_part("outlet_name").alias("outlet_part"), order_month("day").alias("order_month"))
+                   .unionByName(with_order_partitions(batch).select(*ORDER_PARTITIONS))
+                   .unionByName(moved).distinct())
+        part = without_partitions(current.join(touched, list(ORDER_PARTITIONS), "left_semi"))
+        new_part = with_order_partitions(apply_supply(part, supply, batch))
+        headers = warehouse.replace_partitions("close_order", new_part, touched, ORDER_PARTITIONS)
+    else:
+        new_headers = apply_supply(stored, supply, batch)
+        headers = warehouse.overwrite("close_order", with_order_partitions(new_headers), ORDER_PARTITIONS)
 
     latest = latest_order_docs(spark, root).join(batch.select(F.col("id").alias("requested_id")), "requested_id", "left_semi")
     latest = warehouse.stage("latest_docs", latest)
-    new_details = typed_details(latest)
-    stored_details = read_table(spark, root, "stored_order_details")
-    kept_details = stored_details.join(touched.select(try_cast("id", "bigint").alias("id")), "id", "left_anti")
-    detail_cols = [c for c in stored_details.columns]
-    details = kept_details.select(*detail_cols).unionByName(
-        new_details.withColumn("timestamp", F.lit(None).cast("timestamp_ntz")).select(*detail_cols))
-    warehouse.overwrite("close_order_detail", details)
-
     outlets = batch.select(F.col("id").alias("order_id"), "outlet_name")
-    new_lines = order_item_lines(latest, outlets, Scope())
-    warehouse.overwrite("close_order_detail_orderitem", new_lines)
+
+    stored_details = read_table(spark, root, "stored_order_details")
+    detail_cols = list(stored_details.columns)
+    new_details = (typed_details(latest).withColumn("timestamp", F.lit(None).cast("timestamp_ntz"))
+                   .select(*detail_cols)
+                   .join(outlets.withColumnRenamed("order_id", "_oid"),
+                         F.col("id") == try_cast(F.col("_oid"), "bigint"), "left").drop("_oid"))
+    fresh_details = stored_details.join(header_outlets, "id", "left") if header_outlets is not None else None
+    _replace_children(warehouse, "close_order_detail", with_order_partitions(new_details),
+                      touched_keys.select(try_cast(F.col("id"), "bigint").alias("id")), "id",
+                      with_order_partitions(fresh_details) if fresh_details is not None else None)
+
+    new_lines = with_order_partitions(order_item_lines(latest, outlets, Scope()))
+    _replace_children(warehouse, "close_order_detail_orderitem", new_lines, touched_keys, "sales_order_id",
+                      new_lines.limit(0))
 
     report = (supply.groupBy("outlet_name").agg(F.count("*").alias("days_replaced"))
               .withColumn("replaced", F.lit(True)))

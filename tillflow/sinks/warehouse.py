@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,7 +66,24 @@ class Warehouse:
         return p.getFileSystem(conf).exists(p)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """A table; one written with no rows is read with the schema recorded for it."""
+        try:
+            return self.spark.read.parquet(self.path(name))
+        except AnalysisException:
+            schema = self.spark.read.parquet(self._schema_path(name)).schema
+            return self.spark.read.schema(schema).parquet(self.path(name))
+
+    def _schema_path(self, name: str) -> str:
+        return f"{self.root}/_schemas/{name}"
+
+    def _written(self, name: str, schema) -> DataFrame:
+        """Read back a table just written; an empty partitioned write leaves no files, so record its schema."""
+        out = self.spark.read.schema(schema).parquet(self.path(name))
+        try:
+            self.spark.read.parquet(self.path(name))
+        except AnalysisException:
+            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self._schema_path(name))
+        return out
 
     def stage(self, name: str, df: DataFrame, partition_by: tuple = ()) -> DataFrame:
         """Write ``df`` to this run's staging folder and read it back (cuts lineage)."""
@@ -74,7 +92,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def overwrite(self, name: str, df: DataFrame, partition_by: tuple = ()) -> DataFrame:
         """Replace the whole table with ``df``.
@@ -87,7 +105,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        return self.read(name)
+        return self._written(name, staged.schema)
 
     def replace_partitions(self, name: str, new_rows: DataFrame, touched: DataFrame,
                            partition_by: tuple) -> DataFrame:
@@ -108,7 +126,7 @@ class Warehouse:
         specs = emptied.collect()
         if specs:
             self._clear(name, specs, partition_by, staged)
-        return self.read(name)
+        return self._written(name, staged.schema)
 
     def _clear(self, name: str, specs, partition_by: tuple, like: DataFrame) -> None:
         view = f"tillflow_{name}_{self.run}"
