@@ -228,6 +228,31 @@ def _replace_children(warehouse: Warehouse, name: str, new_rows: DataFrame, keys
     return warehouse.replace_partitions(name, content, touched, ORDER_PARTITIONS)
 
 
+def replace_order_children(spark: SparkSession, root: str, warehouse: Warehouse, batch: DataFrame,
+                           touched_keys: DataFrame, latest: DataFrame, header_outlets: DataFrame | None) -> None:
+    """Replace details and lines of ``touched_keys`` by those typed from the ``latest`` documents.
+
+    New rows take the outlet of the batch header. A warehouse without a
+    detail table yet is seeded from the stored details, placed by the outlet
+    of their stored header (``header_outlets``: numeric id and outlet).
+    """
+    outlets = batch.select(F.col("id").alias("order_id"), "outlet_name")
+    stored_details = read_table(spark, root, "stored_order_details")
+    detail_cols = list(stored_details.columns)
+    new_details = (typed_details(latest).withColumn("timestamp", F.lit(None).cast("timestamp_ntz"))
+                   .select(*detail_cols)
+                   .join(outlets.withColumnRenamed("order_id", "_oid"),
+                         F.col("id") == try_cast(F.col("_oid"), "bigint"), "left").drop("_oid"))
+    fresh = None
+    if header_outlets is not None:
+        fresh = with_order_partitions(stored_details.join(header_outlets, "id", "left"))
+    _replace_children(warehouse, "close_order_detail", with_order_partitions(new_details),
+                      touched_keys.select(try_cast(F.col("id"), "bigint").alias("id")), "id", fresh)
+    new_lines = with_order_partitions(order_item_lines(latest, outlets, Scope()))
+    _replace_children(warehouse, "close_order_detail_orderitem", new_lines, touched_keys, "sales_order_id",
+                      new_lines.limit(0))
+
+
 def load_orders(spark: SparkSession, root: str, supply: DataFrame, same_day: bool, stamp,
                 warehouse: Warehouse, landed: DataFrame | None = None) -> DataFrame:
     """Replace the supplied slices of headers, details and lines; return the new header table.
@@ -270,22 +295,7 @@ def load_orders(spark: SparkSession, root: str, supply: DataFrame, same_day: boo
 
     latest = latest_order_docs(spark, root).join(batch.select(F.col("id").alias("requested_id")), "requested_id", "left_semi")
     latest = warehouse.stage("latest_docs", latest)
-    outlets = batch.select(F.col("id").alias("order_id"), "outlet_name")
-
-    stored_details = read_table(spark, root, "stored_order_details")
-    detail_cols = list(stored_details.columns)
-    new_details = (typed_details(latest).withColumn("timestamp", F.lit(None).cast("timestamp_ntz"))
-                   .select(*detail_cols)
-                   .join(outlets.withColumnRenamed("order_id", "_oid"),
-                         F.col("id") == try_cast(F.col("_oid"), "bigint"), "left").drop("_oid"))
-    fresh_details = stored_details.join(header_outlets, "id", "left") if header_outlets is not None else None
-    _replace_children(warehouse, "close_order_detail", with_order_partitions(new_details),
-                      touched_keys.select(try_cast(F.col("id"), "bigint").alias("id")), "id",
-                      with_order_partitions(fresh_details) if fresh_details is not None else None)
-
-    new_lines = with_order_partitions(order_item_lines(latest, outlets, Scope()))
-    _replace_children(warehouse, "close_order_detail_orderitem", new_lines, touched_keys, "sales_order_id",
-                      new_lines.limit(0))
+    replace_order_children(spark, root, warehouse, batch, touched_keys, latest, header_outlets)
 
     report = (supply.groupBy("outlet_name").agg(F.count("*").alias("days_replaced"))
               .withColumn("replaced", F.lit(True)))
