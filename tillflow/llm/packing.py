@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.llm.texts import settled
+
 #: Pieces that are packed together.
 GROUP = 5_000
 
@@ -63,8 +65,8 @@ def pack(docs: DataFrame, capacity: int = 4096, doc_id: str = "doc_id", length:
     a null source or cluster conflicts with nothing. Repeated rows are packed
     each.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(length).cast("long").alias("n"), F.col(source).cast("string").alias("source"),
-                       F.col(cluster).cast("string").alias("cluster")).where("n > 0")
+    rows = settled(docs.select(F.col(doc_id).alias("doc_id"), F.col(length).cast("long").alias("n"), F.col(source).cast("string").alias("source"),
+                               F.col(cluster).cast("string").alias("cluster")).where("n > 0"))  # lengths may be costly to count
     pieces = (rows.withColumn("piece", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / capacity).cast("int"))))
               .withColumn("start", F.col("piece").cast("long") * capacity)
               .withColumn("length", F.least(F.lit(capacity), F.col("n") - F.col("start"))))
