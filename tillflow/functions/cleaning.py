@@ -33,7 +33,7 @@ def strip_currency(value: Column, mode: str = "safe") -> Column:
     if mode == "compat":
         stripped = F.replace(F.replace(value, F.lit("."), F.lit("")), F.lit("IDR "), F.lit(""))
         return F.when(value.contains("IDR"), stripped).otherwise(value)
-    digits = F.regexp_replace(F.substring(value, 5, 1 << 20), r"\.", "")
+    digits = F.regexp_replace(F.substr(value, F.lit(5)), r"\.", "")
     return F.when(value.rlike(_CURRENCY), digits).otherwise(value)
 
 

@@ -24,15 +24,18 @@ def string_struct(names) -> str:
     return "struct<" + ", ".join(f"`{n}`: string" for n in names) + ">"
 
 
+_END = "end of the one value"
+
+
 def is_json(text: Column) -> Column:
     """True when ``text`` is exactly one valid JSON value, with nothing after it.
 
-    ``try_parse_json`` is strict about quoting but ignores trailing text; wrapping
-    the text as the first of two array elements makes any trailing text either
-    a syntax error or a wrong element count.
+    ``try_parse_json`` is strict about quoting but ignores trailing text. With
+    the text as the first element of an array and a marker as the second, the
+    marker is found in second place only if the text is one value.
     """
-    wrapped = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return F.coalesce(F.try_parse_json(text).isNotNull() & (wrapped == 2), F.lit(False))
+    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
+    return F.coalesce(F.try_parse_json(text).isNotNull() & (F.get_json_object(wrapped, "$[1]") == _END), F.lit(False))
 
 
 def json_kind(text: Column) -> Column:

@@ -17,6 +17,7 @@ from tillflow.functions import try_cast
 from tillflow.functions.json import RECORD
 from tillflow.operators.conform import conform, detail_rules, header_rules
 from tillflow.operators.unnest import order_lines
+from tillflow.plans.legacy import legacy_documents, legacy_lines
 from tillflow.schemas import table
 from tillflow.scope import Scope
 from tillflow.session import run_folder
@@ -165,12 +166,13 @@ def supplied_headers(rows: DataFrame, supply: DataFrame, same_day: bool, stamp)
     chosen day. Only pages 1..last_page of a scope are read. An id listed
     twice keeps the row of the higher page.
 
-    The supply has one row per outlet and day, a number set by the outlets
-    and the day window rather than by data volume, so it is broadcast and the
-    records, however skewed by outlet, are not shuffled for this join.
+    The supply grows with the number of outlets, so Spark broadcasts it only
+    while it is small and splits busy outlets otherwise.
     """
+    if not same_day:  # the scopes alone, or every record would be copied for each of its days
+        supply = supply.drop("day").distinct()
     r = rows.drop("scope_time", "last_page").join(
-        F.broadcast(supply), ["run_id", "outlet_name", "window_start", "window_end"], "inner")
+        supply, ["run_id", "outlet_name", "window_start", "window_end"], "inner")
     r = r.where(F.col("page") <= F.greatest(F.col("last_page"), F.lit(1)))
     if same_day:
         r = r.where(F.to_date("order_date") == F.col("day"))
@@ -185,7 +187,7 @@ def apply_supply(stored: DataFrame, supply: DataFrame, batch: DataFrame) -> Data
     A stored row whose id the batch carries is replaced too, so the result has
     one row per id. Rows with null outlet or date are never in a slice.
     """
-    slices = F.broadcast(supply.select("outlet_name", "day").distinct())
+    slices = supply.select("outlet_name", "day").distinct()
     keep = (stored.withColumn("day", F.to_date("order_date"))
             .join(slices, ["outlet_name", "day"], "left_anti").drop("day")
             .join(batch.select("id"), "id", "left_anti"))
@@ -208,77 +210,70 @@ def range_supply(spark: SparkSession, root: str, start: dt.date, end: dt.date,
     return choose_supply(days)
 
 
-def _replace_children(warehouse: Warehouse, name: str, new_rows: DataFrame, keys: DataFrame, key_col: str,
-                      fresh: DataFrame) -> DataFrame:
-    """Replace the children of ``keys`` in table ``name`` by ``new_rows``, partition by partition.
+def _replace_children(warehouse: Warehouse, name: str, new_rows: DataFrame, keys: DataFrame, key_col: str) -> None:
+    """Replace the children of ``keys`` in table ``name`` by ``new_rows``.
 
-    A table that does not exist yet is written whole from ``fresh`` (its
-    current content, minus the keys) plus the new rows. Otherwise only the
-    partitions holding a key, or receiving a new row, are rewritten.
+    Only the partitions that hold a key or receive a new row are rewritten.
     """
-    if not warehouse.exists(name):
-        kept = fresh.join(keys.withColumnRenamed("id", key_col), key_col, "left_anti")
-        return warehouse.overwrite(name, kept.unionByName(new_rows, allowMissingColumns=True), ORDER_PARTITIONS)
     current = warehouse.read(name)
     k = keys.withColumnRenamed("id", key_col)
     touched = (current.join(k, key_col, "left_semi").select(*ORDER_PARTITIONS)
                .unionByName(new_rows.select(*ORDER_PARTITIONS)).distinct())
     part = current.join(touched, list(ORDER_PARTITIONS), "left_semi")
-    content = part.join(k, key_col, "left_anti").unionByName(new_rows, allowMissingColumns=True)
-    return warehouse.replace_partitions(name, content, touched, ORDER_PARTITIONS)
+    content = part.join(k, key_col, "left_anti").unionByName(new_rows.select(*current.columns))
+    warehouse.replace_partitions(name, content, touched, ORDER_PARTITIONS)
 
 
-def replace_order_children(spark: SparkSession, root: str, warehouse: Warehouse, batch: DataFrame,
-                           touched_keys: DataFrame, latest: DataFrame, header_outlets: DataFrame | None) -> None:
-    """Replace details and lines of ``touched_keys`` by those typed from the ``latest`` documents.
+def seed_children(spark: SparkSession, root: str, warehouse: Warehouse) -> None:
+    """Fill a new warehouse's detail and line tables from the stored details and their legacy item text."""
+    if not warehouse.exists("close_order_detail"):
+        outlets = read_table(spark, root, "stored_orders").select(try_cast(F.col("id"), "bigint").alias("id"), "outlet_name")
+        details = read_table(spark, root, "stored_order_details").join(outlets, "id", "left")
+        warehouse.overwrite("close_order_detail", with_order_partitions(details), ORDER_PARTITIONS)
+    if not warehouse.exists("close_order_detail_orderitem"):
+        lines = legacy_lines(legacy_documents(spark, root)).drop("detail_id", "ordinal").withColumn("doc_id", F.lit(None).cast("bigint"))
+        warehouse.overwrite("close_order_detail_orderitem", with_order_partitions(lines), ORDER_PARTITIONS)
+
+
+def replace_order_children(spark: SparkSession, root: str, warehouse: Warehouse, loaded: DataFrame, left: DataFrame,
+                           latest: DataFrame) -> None:
+    """Bring details and lines in line with the header table.
 
-    New rows take the outlet of the batch header. A warehouse without a
-    detail table yet is seeded from the stored details, placed by the outlet
-    of their stored header (``header_outlets``: numeric id and outlet).
+    ``loaded`` has the id, outlet and load date of the orders to renew;
+    ``left`` the ids of orders that are gone, whose details and lines go too. An
+    order without a usable document in ``latest`` keeps what is stored.
     """
-    outlets = batch.select(F.col("id").alias("order_id"), "outlet_name")
-    stored_details = read_table(spark, root, "stored_order_details")
-    detail_cols = list(stored_details.columns)
-    new_details = (typed_details(latest).withColumn("timestamp", F.lit(None).cast("timestamp_ntz"))
-                   .select(*detail_cols)
-                   .join(outlets.withColumnRenamed("order_id", "_oid"),
-                         F.col("id") == try_cast(F.col("_oid"), "bigint"), "left").drop("_oid"))
-    fresh = None
-    if header_outlets is not None:
-        fresh = with_order_partitions(stored_details.join(header_outlets, "id", "left"))
-    _replace_children(warehouse, "close_order_detail", with_order_partitions(new_details),
-                      touched_keys.select(try_cast(F.col("id"), "bigint").alias("id")), "id", fresh)
-    new_lines = with_order_partitions(order_item_lines(latest, outlets, Scope()))
-    _replace_children(warehouse, "close_order_detail_orderitem", new_lines, touched_keys, "sales_order_id",
-                      new_lines.limit(0))
+    seed_children(spark, root, warehouse)
+    columns = read_table(spark, root, "stored_order_details").columns
+    dates = loaded.select(try_cast(F.col("id"), "bigint").alias("id"), "outlet_name", "timestamp")
+    details = typed_details(latest).drop("timestamp", "outlet_name").join(dates, "id").select(*columns, "outlet_name")
+    lines = order_item_lines(latest, loaded.select(F.col("id").alias("order_id"), "outlet_name"), Scope())
+    keys = warehouse.stage("child_keys", left.select("id").union(latest.select("requested_id")).distinct())
+    _replace_children(warehouse, "close_order_detail", with_order_partitions(details), keys.select(try_cast(F.col("id"), "bigint").alias("id")), "id")
+    _replace_children(warehouse, "close_order_detail_orderitem", with_order_partitions(lines), keys, "sales_order_id")
 
 
 def load_orders(spark: SparkSession, root: str, supply: DataFrame, same_day: bool, stamp,
                 warehouse: Warehouse, landed: DataFrame | None = None) -> DataFrame:
     """Replace the supplied slices of headers, details and lines; return the new header table.
 
-    The current state is the warehouse's own tables once they exist (the
-    stored tables seed a new warehouse). Then only touched partitions are
-    rewritten: the replaced (outlet, month)s, those the batch lands in, and
-    any still holding an id the batch carries. Details and lines are replaced
-    through both the old keys (headers of the replaced slices) and the new
-    keys (the batch), so orders that left a slice take their children along.
+    The current state is the warehouse's own tables once they exist; the
+    stored tables seed a new warehouse. Only touched partitions are rewritten:
+    the replaced (outlet, month)s, those the batch lands in, and any still
+    holding an id the batch carries. Orders that left a slice take their
+    details and lines along. ``load_report`` says for every outlet whether
+    any of its days was replaced.
     """
     supply = warehouse.stage("supply", supply)
     existing = warehouse.exists("close_order")
     stored = without_partitions(warehouse.read("close_order")) if existing else stored_headers(spark, root)
     batch = supplied_headers(scope_header_rows(spark, root, landed), supply, same_day, stamp)
     batch = warehouse.stage("header_batch", batch)
-    slices = F.broadcast(supply.select("outlet_name", "day").distinct())
-    # Old and new keys, fixed before the header table is rewritten (``stored`` may read it).
-    old_keys = (stored.withColumn("day", F.to_date("order_date")).join(slices, ["outlet_name", "day"], "left_semi")
-                .select("id"))
-    touched_keys = warehouse.stage("touched_keys", old_keys.unionByName(batch.select("id")).distinct())
-    if not warehouse.exists("close_order_detail"):
-        header_outlets = warehouse.stage("header_outlets",
-                                         stored.select(try_cast(F.col("id"), "bigint").alias("id"), "outlet_name"))
-    else:
-        header_outlets = None
+    slices = supply.select("outlet_name", "day").distinct()
+    # Fixed before the header table is rewritten, since ``stored`` may read it.
+    left = warehouse.stage("left_orders", stored.withColumn("day", F.to_date("order_date"))
+                           .join(slices, ["outlet_name", "day"], "left_semi").select("id")
+                           .join(batch, "id", "left_anti"))
 
     if existing:
         current = warehouse.read("close_order")
@@ -293,13 +288,16 @@ def load_orders(spark: SparkSession, root: str, supply: DataFrame, same_day: boo
         new_headers = apply_supply(stored, supply, batch)
         headers = warehouse.overwrite("close_order", with_order_partitions(new_headers), ORDER_PARTITIONS)
 
-    latest = latest_order_docs(spark, root).join(batch.select(F.col("id").alias("requested_id")), "requested_id", "left_semi")
-    latest = warehouse.stage("latest_docs", latest)
-    replace_order_children(spark, root, warehouse, batch, touched_keys, latest, header_outlets)
+    # Documents are limited to the batch before they are parsed.
+    wanted = read_table(spark, root, "order_docs").join(batch.select(F.col("id").alias("requested_id")), "requested_id", "left_semi")
+    latest = warehouse.stage("latest_docs", latest_order_docs(spark, root, wanted))
+    replace_order_children(spark, root, warehouse, batch, left, latest)
 
-    report = (supply.groupBy("outlet_name").agg(F.count("*").alias("days_replaced"))
-              .withColumn("replaced", F.lit(True)))
+    replaced = supply.groupBy("outlet_name").agg(F.countDistinct("day").alias("days_replaced"))
+    report = (read_table(spark, root, "outlets").select("outlet_name").distinct().join(replaced, "outlet_name", "left")
+              .fillna(0, ["days_replaced"]).withColumn("replaced", F.col("days_replaced") > 0))
     warehouse.overwrite("load_report", report)
+    warehouse.drop_staging()
     return without_partitions(headers)
 
 
@@ -307,7 +305,8 @@ def daily_order_load(spark: SparkSession, root: str, day: dt.date = dt.date(2024
                      warehouse: Warehouse | None = None) -> DataFrame:
     """Replace one business day of orders of every outlet with its newest complete daily extract."""
     wh = warehouse or Warehouse(spark, run_folder(spark, "daily_order_load"))
-    landed = wh.stage("parsed_pages", parsed_pages(read_table(spark, root, "order_pages")))
+    landed = wh.stage("parsed_pages", parsed_pages(read_table(spark, root, "order_pages").where(
+        (F.col("run_kind") == "daily") & (F.col("window_start") == F.lit(day)) & (F.col("window_end") == F.lit(day)))))
     supply = daily_supply(spark, root, day, landed)
     stamp = F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
     out = load_orders(spark, root, supply, False, stamp, wh, landed)
@@ -318,7 +317,8 @@ def order_backfill(spark: SparkSession, root: str, start: dt.date = dt.date(2024
                    end: dt.date = dt.date(2024, 9, 11), warehouse: Warehouse | None = None) -> DataFrame:
     """Replace an inclusive range of days, each from its newest complete extract, in one job."""
     wh = warehouse or Warehouse(spark, run_folder(spark, "order_backfill"))
-    landed = wh.stage("parsed_pages", parsed_pages(read_table(spark, root, "order_pages")))
+    landed = wh.stage("parsed_pages", parsed_pages(read_table(spark, root, "order_pages").where(
+        (F.col("window_end") >= F.lit(start)) & (F.col("window_start") <= F.lit(end)))))
     supply = range_supply(spark, root, start, end, landed)
     stamp = F.to_timestamp_ntz(run_day(F.col("run_id")).cast("string"))
     out = load_orders(spark, root, supply, True, stamp, wh, landed)
@@ -329,11 +329,12 @@ def product_sales(spark: SparkSession, root: str, outlet: str | None = None,
                   start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Sales per outlet, business day and product from active lines of the newest order documents.
 
-    Voided lines (status V) are left out. The aggregation combines map-side,
+    Voided lines (status V) and voided orders (status X) are left out. The aggregation combines map-side,
     so an outlet or product holding most lines is reduced within each task
     before the shuffle.
     """
-    lines = order_item_lines(latest_order_docs(spark, root), order_outlets(spark, root), Scope(outlet, start, end))
+    sold = latest_order_docs(spark, root).where(~F.col("fields")["status"].eqNullSafe("X"))
+    lines = order_item_lines(sold, order_outlets(spark, root), Scope(outlet, start, end))
     active = lines.where(F.col("status") == "A")
     return (active.groupBy("outlet_name", "order_date", "product_id")
             .agg(F.max("product_name").alias("product_name"), F.count("*").alias("lines"),

@@ -4,7 +4,8 @@ po AS (SELECT json_extract_string(e.value, '$.id') AS order_id, min(outlet_name)
        FROM pg, json_each(pg.body, '$.data') e
        WHERE http_status = 200 AND json_valid(body) AND json_type(body, '$.data') = 'ARRAY' GROUP BY 1),
 li AS (SELECT i.item, try_cast(json_extract_string(l.body, '$.data.order_date') AS DATE) AS order_date, po.outlet_name
-       FROM items i JOIN latest l USING (doc_id) JOIN po ON po.order_id = l.requested_id),
+       FROM items i JOIN latest l USING (doc_id) JOIN po ON po.order_id = l.requested_id
+       WHERE json_extract_string(l.body, '$.data.status') IS DISTINCT FROM 'X'),
 v AS (SELECT outlet_name, order_date, nullif(json_extract_string(item, '$.product_id'), '') AS product_id,
         nullif(json_extract_string(item, '$.product_name'), '') AS product_name,
         CASE WHEN regexp_full_match(trim(json_extract_string(item, '$.qty')), '-?\d+(\.0+)?')

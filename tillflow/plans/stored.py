@@ -12,7 +12,8 @@ from tillflow.functions import cleaning, try_cast
 from tillflow.functions.json import is_json
 from tillflow.functions.literal import literal_to_json as literal_struct
 from tillflow.operators.conform import convert
-from tillflow.operators.unnest import ITEM_COLUMNS, explode_items, item_columns, nested_null
+from tillflow.operators.unnest import ITEM_COLUMNS, explode_items, nested_null
+from tillflow.plans.legacy import legacy_documents, legacy_lines
 from tillflow.plans.orders import (STORED_HEADER, choose_supply, load_orders, scope_days, scope_header_rows,
                                    stored_headers, supplied_headers, typed_headers)
 from tillflow.schemas import table
@@ -109,31 +110,6 @@ LEGACY_REPORT = ["id", "sales_order_id", "product_id", "qty", "price", "amount",
                  "modified_time", "products", "order_date", "outlet_name"]
 
 
-def legacy_documents(spark, root, outlet: str | None = None, start=None, end=None) -> DataFrame:
-    """Stored details in the day window with their header's outlet and repaired item text.
-
-    With an outlet, a header of that outlet is required; without one, details
-    without a header are kept with a null outlet.
-    """
-    d = details(spark, root).where(Scope(None, start, end).predicate("order_date"))
-    h = header_keys(headers(spark, root)).select("_num_id", "outlet_name")
-    if outlet is not None:
-        j = d.join(h.where(Scope(outlet).outlet_predicate()), d.id == h._num_id, "inner")
-    else:
-        j = d.join(h, d.id == h._num_id, "left")
-    repaired = cleaning.repair_json(F.col("orderitems"))
-    return j.select(d.id.alias("detail_id"), d.order_date, h.outlet_name, F.col("orderitems"),
-                    repaired.alias("repaired"), is_json(repaired).alias("parses"))
-
-
-def legacy_lines(docs_df: DataFrame) -> DataFrame:
-    """Typed lines of repaired legacy item text, with the legacy procedure's conversions."""
-    ex = explode_items(docs_df.where("parses"), "repaired", ("detail_id", "order_date", "outlet_name"))
-    cols = item_columns(F.col("fields"), mode="compat")
-    ex = ex.select("detail_id", "order_date", "outlet_name", "ordinal", *cols)
-    return ex.withColumn("products", nested_null(F.col("products")))
-
-
 def order_items_legacy(spark, root, outlet: str | None = None, start=None, end=None,
                        unparsed_path: str | None = None) -> DataFrame:
     """Order lines unnested from stored legacy item text; details that do not parse are listed.
@@ -142,7 +118,7 @@ def order_items_legacy(spark, root, outlet: str | None = None, start=None, end=N
     details that do not parse and the lines.
     """
     wh = Warehouse(spark, run_folder(spark, "order_items_legacy"))
-    docs_df = wh.stage("repaired", legacy_documents(spark, root, outlet, start, end).drop("orderitems"))
+    docs_df = wh.stage("repaired", legacy_documents(spark, root, outlet, start, end, orphans=False).drop("orderitems"))
     (docs_df.where(~F.col("parses") & F.col("repaired").isNotNull())
      .select("detail_id", "order_date", "outlet_name", F.col("repaired").alias("orderitems"))
      .write.mode("append").parquet(unparsed_path or wh.path("unparsed")))
@@ -256,12 +232,10 @@ def order_reconciliation(spark, root) -> DataFrame:
 
 def _declared(df: DataFrame, name: str) -> DataFrame:
     schema = table(name)
-    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).try_cast(f.dataType).alias(f.name)
                        for f in schema.struct.fields])
 
 
-
-
 def warehouse_scan(spark, root, warehouse: Warehouse | None = None) -> DataFrame:
     """Stored order tables rewritten in their declared schemas, partitioned by outlet and month, with key checks."""
     wh = warehouse or Warehouse(spark, run_folder(spark, "warehouse_scan"))
@@ -296,7 +270,9 @@ def append_by_name(spark, root, start=dt.date(2024, 9, 9), end=dt.date(2024, 9,
     which then leaves the table as it was.
     """
     wh = warehouse or Warehouse(spark, run_folder(spark, "append_by_name"))
-    target = wh.overwrite("close_order", headers(spark, root).select(*STORED_HEADER))
+    if not wh.exists("close_order"):
+        wh.overwrite("close_order", headers(spark, root).select(*STORED_HEADER))
+    target = wh.read("close_order")
     landed = read_table(spark, root, "order_pages").where(
         (F.col("window_start") >= F.lit(start)) & (F.col("window_end") <= F.lit(end)))
     recs = page_records(landed)
@@ -380,7 +356,10 @@ def replace_scope(spark, root, outlet: str | None = None, start=None, end=None,
         (F.col("run_id") == run_id) & (F.col("outlet_name") == o))))
     status = wh.stage("scope_status", scope_status(landed, ORDER_SCOPE).where("complete"))
     if status.limit(1).count() == 0:
-        return wh.overwrite("close_order", stored_headers(spark, root)).select(*REPLACE_REPORT)
+        if not wh.exists("close_order"):
+            wh.overwrite("close_order", with_order_partitions(stored_headers(spark, root)), ORDER_PARTITIONS)
+        wh.drop_staging()
+        return wh.read("close_order").select(*REPLACE_REPORT)
 
     supply = status.select("run_id", "outlet_name", "window_start", "window_end", "scope_time", "last_page",
                            F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
@@ -391,7 +370,8 @@ def replace_scope(spark, root, outlet: str | None = None, start=None, end=None,
 
 def scope_diff(spark, root, start=dt.date(2024, 9, 9), end=dt.date(2024, 9, 20)) -> DataFrame:
     """What reloading each outlet and day from its newest complete extract would change."""
-    pages = parsed_pages(read_table(spark, root, "order_pages")).persist()
+    pages = parsed_pages(read_table(spark, root, "order_pages").where(
+        (F.col("window_end") >= F.lit(start)) & (F.col("window_start") <= F.lit(end))))
     supply = choose_supply(scope_days(spark, root, pages).where(F.col("day").between(F.lit(start), F.lit(end))))
     landed = supplied_headers(scope_header_rows(spark, root, pages), supply, True, F.lit(None).cast("timestamp_ntz"))
     landed = landed.select("id", "outlet_name", F.to_date("order_date").alias("business_day"),

@@ -87,13 +87,18 @@ class Warehouse:
 
     def stage(self, name: str, df: DataFrame, partition_by: tuple = ()) -> DataFrame:
         """Write ``df`` to this run's staging folder and read it back (cuts lineage)."""
-        path = f"{self.root}/_staging/{self.run}/{name}"
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        path = f"{self._staging()}/{name}"
+        _writer(df, partition_by).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def _staging(self) -> str:
+        return f"{self.root}/_staging/{self.run}"
+
+    def drop_staging(self) -> None:
+        """Remove what this run has staged, once every table is written; later stages start anew."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._staging())
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
     def overwrite(self, name: str, df: DataFrame, partition_by: tuple = ()) -> DataFrame:
         """Replace the whole table with ``df``.
 
@@ -101,10 +106,7 @@ class Warehouse:
         table it replaces; a new table is written directly.
         """
         staged = self.stage(name, df, partition_by) if self.exists(name) else df
-        writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        _writer(staged, partition_by).option("partitionOverwriteMode", "static").parquet(self.path(name))
         return self._written(name, staged.schema)
 
     def replace_partitions(self, name: str, new_rows: DataFrame, touched: DataFrame,
@@ -119,8 +121,7 @@ class Warehouse:
         # Both inputs may read the table being replaced: materialise them first.
         touched = self.stage(f"{name}_touched", touched.select(*partition_by).distinct())
         staged = self.stage(name, new_rows, partition_by)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(self.path(name)))
+        _writer(staged, partition_by).option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
         emptied = touched.select(*partition_by).distinct().join(
             staged.select(*partition_by).distinct(), list(partition_by), "left_anti")
         specs = emptied.collect()
@@ -150,5 +151,12 @@ class Warehouse:
             self.spark.sql(f"INSERT OVERWRITE TABLE {view} PARTITION ({spec}) SELECT {cols} FROM {view}_empty")
 
 
+def _writer(df: DataFrame, partition_by: tuple):
+    """An overwriting writer; rows of a partition are brought together first, large partitions in several tasks."""
+    if not partition_by:
+        return df.write.mode("overwrite")
+    return df.hint("rebalance", *map(F.col, partition_by)).write.mode("overwrite").partitionBy(*partition_by)
+
+
 def _literal(value) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -87,9 +87,7 @@ def paged_read(landed: DataFrame, scope: list[str]) -> DataFrame:
 def join_scopes(pages_df: DataFrame, scopes: DataFrame, keys: list[str]) -> DataFrame:
     """Pages of the given scopes, with the scopes' other columns; keys compare null-safely.
 
-    Catalog scopes have no window, so their window keys are null. The scope
-    list has one row per outlet and entity (or run), a size set by the number
-    of outlets and runs rather than by data volume, so it is broadcast.
+    Catalog scopes have no window, so their window keys are null.
     """
     extra = [c for c in scopes.columns if c not in keys]
     r = scopes.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *extra)
@@ -97,4 +95,4 @@ def join_scopes(pages_df: DataFrame, scopes: DataFrame, keys: list[str]) -> Data
     for k in keys:
         c = pages_df[k].eqNullSafe(r[f"_r_{k}"])
         cond = c if cond is None else cond & c
-    return pages_df.join(F.broadcast(r), cond, "inner").drop(*[f"_r_{k}" for k in keys])
+    return pages_df.join(r, cond, "inner").drop(*[f"_r_{k}" for k in keys])
