@@ -55,24 +55,25 @@ def normalised(weights: dict[str, float]) -> dict[str, float]:
     return {p: math.log(w / (first if p.startswith(START) else later)) for p, w in weights.items()}
 
 
-Edge = tuple[int, list[str], float]
+Edge = tuple[int, str | tuple[str, ...], float]
 
 
 def lattice(word: str, logs: dict[str, float]) -> list[list[Edge]]:
-    """By position in a word, the edges that end there: where they start, their pieces and their log weight."""
+    """By position in a word, the edges that end there: where they start, their piece and its log weight."""
     text = START + word
-    into: list[list[Edge]] = [[] for _ in range(len(text) + 1)]
+    into: list[list[Edge]] = [[]]
     for j in range(1, len(text) + 1):
-        for i in range(max(0, j - LONGEST), j):
-            if (weight := logs.get(text[i:j])) is not None:
-                into[j].append((i, [text[i:j]], weight))
-            elif i == j - 1:  # a character that is no piece is made of its bytes
-                pieces = [*map(byte, text[i].encode())]
-                into[j].append((i, pieces, sum(map(logs.__getitem__, pieces))))
+        edges = [(i, piece, logs[piece]) for i in range(max(0, j - LONGEST), j) if (piece := text[i:j]) in logs]
+        if not edges or edges[-1][0] != j - 1:  # a character that is no piece is made of its bytes
+            pieces = tuple(map(byte, text[j - 1].encode()))
+            edges.append((j - 1, pieces, sum(map(logs.__getitem__, pieces))))
+        into.append(edges)
     return into
 
 
 def log_sum(values: list[float]) -> float:
+    if len(values) == 1:
+        return values[0]
     top = max(values)
     return top + math.log(sum([math.exp(x - top) for x in values]))
 
@@ -92,11 +93,12 @@ def expect(word: str, logs: dict[str, float], times: float, uses: dict[str, floa
     after = [0.0] * len(total)  # share of the segmentations that pass each position
     after[-1] = times
     for j in range(len(into) - 1, 0, -1):
-        for i, pieces, weight in into[j]:
-            share = after[j] * math.exp(total[i] + weight - total[j])
+        here, passing = total[j], after[j]
+        for i, piece, weight in into[j]:
+            share = passing * math.exp(total[i] + weight - here)
             after[i] += share
-            for piece in pieces:
-                uses[piece] = uses.get(piece, 0.0) + share
+            for part in (piece,) if isinstance(piece, str) else piece:
+                uses[part] = uses.get(part, 0.0) + share
     uses[""] = uses.get("", 0.0) + times
 
 

@@ -66,7 +66,7 @@ def _mod_97(account: Column) -> Column:
     def add(rest: Column, char: Column) -> Column:
         code = F.ascii(char)
         return F.when(code < 58, (rest * 10 + code - 48) % 97).otherwise((rest * 100 + code - 55) % 97)
-    return F.aggregate(F.split(moved, "(?!^)"), F.lit(0), add) == 1
+    return F.aggregate(F.split(moved, "(?!^|$)"), F.lit(0), add) == 1
 
 
 def _valid(kind: str, value: Column) -> Column:
