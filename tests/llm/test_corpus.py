@@ -136,6 +136,13 @@ def test_packing_places_every_token_and_respects_conflicts(spark):
             assert len(held) == len(set(held))
 
 
+def test_lengths_for_packing_equal_the_encoder(spark, docs):
+    more = docs.select("doc_id", "text").union(spark.createDataFrame([(20, "a" + " " * 1_000_000 + "b"), (21, "x" * 50_000)], "doc_id long, text string"))
+    ours = byte_pairs.BytePairs.load(f"{FOLDER}/byte_bpe_50k.tiktoken")
+    found = packing.token_lengths(more.withColumn("copy", F.col("text")), keep=("copy",)).collect()
+    assert len(found) == len(ROWS) + 2 and all(r.n_tokens == len(ours.encode(r["copy"] or "")) for r in found)
+
+
 def test_segmentations_add_up():
     logs = {"▁": math.log(0.5), "▁a": math.log(0.5), "a": math.log(0.25), "b": math.log(0.25), "ab": math.log(0.25), "": math.log(0.25)}
     assert math.isclose(math.exp(likelihood.forward(likelihood.lattice("ab", logs))[-1]), 0.5 * 0.25 ** 2 + 0.5 * 0.25 + 0.5 * 0.25)

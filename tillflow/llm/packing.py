@@ -11,16 +11,36 @@ forbids the piece.
 from __future__ import annotations
 
 import math
+import os
+import re
 from bisect import bisect_left, insort
 
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.texts import settled
+from tillflow.llm.byte_pairs import SPLIT, BytePairs
+from tillflow.llm.texts import map_texts, settled
 
-#: Pieces that are packed together.
-GROUP = 5_000
+#: Pieces that are packed together. The search for room takes time with the square of it.
+GROUP = 2_000
+#: Runs of white space that the tokenizer's library can't split.
+BLANKS = re.compile(r"\s{10000}")
+
+
+def token_lengths(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",), file: str = "byte_bpe_50k.tiktoken",
+                  folder: str | None = None) -> DataFrame:
+    """The columns ``keep`` and each whole text's ``n_tokens`` in byte-level BPE; none for a null text.
+
+    ``folder`` holds the rank file on every executor; without it, the
+    environment variable TOKENIZER_DIR names it.
+    """
+    def load():
+        own = BytePairs.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], file))
+        library = tiktoken.Encoding(file, pat_str=SPLIT, mergeable_ranks=own.ranks, special_tokens={})
+        return lambda value: (len(own.encode(value) if BLANKS.search(value) else library.encode_ordinary(value)),)
+    return map_texts(docs, text, keep, load, "n_tokens long")
 
 
 def best_fit(lengths: list[int], sources: list[int], clusters: list[int], capacity: int) -> list[tuple[int, int]]:

@@ -40,7 +40,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Count tokens and pack; texts that differ in letter case at most are one duplicate cluster."""
     clustered = docs.select("doc_id", "text", "source", F.xxhash64(F.lower("text")).alias("cluster"))
-    return packing.pack(token_counts.count_tokens(clustered, keep=("doc_id", "source", "cluster")))
+    return packing.pack(packing.token_lengths(clustered, keep=("doc_id", "source", "cluster")))
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
