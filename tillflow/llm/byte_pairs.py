@@ -35,6 +35,20 @@ REMEMBERED = 300_000
 NONE = 1 << 62
 
 
+def merge_cuts(piece: bytes | str, ranks: dict) -> list[int]:
+    """Where tokens begin and end once no neighbours can merge, lowest rank and then leftmost first; for short pieces."""
+    rank, cuts = ranks.get, [*range(len(piece) + 1)]
+    pairs = [rank(piece[i:i + 2], NONE) for i in range(len(piece) - 1)]
+    while pairs and (lowest := min(pairs)) != NONE:
+        i = pairs.index(lowest)
+        del pairs[i], cuts[i + 1]
+        if i < len(pairs):
+            pairs[i] = rank(piece[cuts[i]:cuts[i + 2]], NONE)
+        if i:
+            pairs[i - 1] = rank(piece[cuts[i - 1]:cuts[i + 1]], NONE)
+    return cuts
+
+
 class BytePairs:
     """The encoder of one rank file."""
 
@@ -55,15 +69,7 @@ class BytePairs:
         """Merge neighbouring tokens, lowest rank first, until none of the pairs is a token."""
         if len(piece) > SCANNED:
             return self.merged_by_queue(piece)
-        rank, cuts = self.ranks.get, [*range(len(piece) + 1)]
-        pairs = [rank(piece[i:i + 2], NONE) for i in range(len(piece) - 1)]
-        while pairs and (lowest := min(pairs)) != NONE:
-            i = pairs.index(lowest)
-            del pairs[i], cuts[i + 1]
-            if i < len(pairs):
-                pairs[i] = rank(piece[cuts[i]:cuts[i + 2]], NONE)
-            if i:
-                pairs[i - 1] = rank(piece[cuts[i - 1]:cuts[i + 1]], NONE)
+        cuts = merge_cuts(piece, self.ranks)
         return tuple([self.ranks[piece[i:j]] for i, j in pairwise(cuts)])
 
     def merged_by_queue(self, piece: bytes) -> tuple[int, ...]:
@@ -104,6 +110,8 @@ class BytePairs:
 
     def _encode_piece(self, piece: bytes) -> tuple[int, ...]:
         """Token ids of one match of the split pattern."""
+        if (whole := self.ranks.get(piece)) is not None:
+            return (whole,)
         if len(piece) <= LEAF:
             return self.merged(piece)
         half = len(piece) // 2
