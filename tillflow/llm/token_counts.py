@@ -4,9 +4,10 @@ The vocabulary merges neighbouring pieces by score, so the last token of a
 prefix's encoding depends only on a short stretch before it. A state holds that
 stretch and the tokens that may still be reopened; a transition on one
 character carries the change in the number of tokens. States and transitions
-are made on first use. Text before and after a word start never merges, so a
-chunk of text maps any entry state to one exit state once it holds a word
-start, and the maps of chunks compose in any grouping.
+are made on first use. Text before and after a word start never merges, a word
+being a run of letters or of other signs, so a chunk of text maps any entry
+state to one exit state once it holds a word start, and the maps of chunks
+compose in any grouping.
 """
 
 from __future__ import annotations
@@ -19,10 +20,12 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.llm.byte_pairs import merge_cuts
 from tillflow.llm.texts import map_texts
 
 BLANK = "▁"
-WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
+#: Letters or other signs, with the blanks before them: no piece of the vocabulary holds more than one such run.
+WORD = re.compile(rf"{BLANK}*(?:[^\W\d_²]+|(?:[\W\d_²](?<!{BLANK}))+)|{BLANK}+")
 #: Characters per chunk of a long text.
 CHUNK = 1 << 16
 #: Remembered words, and transitions before the compiled part starts anew; only speed depends on them.
@@ -51,9 +54,9 @@ class TokenCounter:
     """Counts tokens as the library does for a BPE model with byte fallback."""
 
     def __init__(self, pieces: dict[str, float]) -> None:
-        if any(BLANK in piece.lstrip(BLANK) for piece in pieces):
+        if not all(map(WORD.fullmatch, pieces)):
             raise ValueError("a piece goes on past a word's end, so words can't be counted apart")
-        self.scores = pieces
+        self.ranks = {piece: -score for piece, score in pieces.items()}
         self.grows = {piece[:i] for piece in pieces for i in range(1, len(piece))}
         self.fits = lru_cache(REMEMBERED)(self._fits)
         self.word = lru_cache(REMEMBERED)(self._word)
@@ -74,31 +77,20 @@ class TokenCounter:
     def state(self, *key) -> State:
         return self.states.get(key) or self.states.setdefault(key, State(self, *key))
 
-    def merged(self, text: str) -> list[str]:
-        """Merge neighbours, highest score and then leftmost first; for a pair of tokens only."""
-        parts = list(text)
-        while len(parts) > 1:
-            found = [(self.scores.get(a + b), -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
-            if not (found := [x for x in found if x[0] is not None]):
-                break
-            at = -max(found)[1]
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
     def _fits(self, left: str, right: str) -> bool:
         """Whether two tokens stay apart: a sequence is an encoding when all its neighbours do."""
-        return self.merged(left + right) == [left, right]
+        return merge_cuts(left + right, self.ranks) == [0, len(left), len(left) + len(right)]
 
     def move(self, state: State, char: str) -> tuple[State, int]:
         self.made += 1
-        if char not in self.scores and char not in self.grows:
+        if char not in self.ranks and char not in self.grows:
             return self.start, len(char.encode())  # falls back to bytes and never merges
         tail = state.tail + char
         for k in range(len(tail)):
             token, last = tail[k:], state.lasts[k]
-            if (token in self.scores or len(token) == 1) and (last is None or self.fits(last, token)):
+            if (token in self.ranks or len(token) == 1) and (last is None or self.fits(last, token)):
                 break
-        count = state.counts[k] + (1 if token in self.scores else len(token.encode()))
+        count = state.counts[k] + (1 if token in self.ranks else len(token.encode()))
         open_from = next((i for i in range(len(tail)) if tail[i:] in self.grows), len(tail))
         counts = [n - count for n in (*state.counts, count)[open_from:]]
         return self.state(tail[open_from:], (*state.lasts, token)[open_from:], tuple(counts)), count
