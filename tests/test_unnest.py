@@ -20,6 +20,15 @@ def test_unnest_nested_both_forms(spark):
                    (2, "10", "0", '{"id":4}'), (3, "1", "0", "6")]
 
 
+def test_strings_keep_their_quotes_and_are_never_unnested(spark):
+    rows = [(1, '["a\\"b", "[1,2]", 5, null, true]'), (2, '{"x":"{}","y":"7","z":7}'), (3, '["[1,2]",["q"]]')]
+    df = spark.createDataFrame(rows, "id int, t string")
+    got = sorted(tuple(r) for r in unnest_json(df.where("id < 3"), "t", keep=("id",)).collect())
+    assert got == [(1, "0", '"a\\"b"'), (1, "1", '"[1,2]"'), (1, "2", "5"), (1, "3", None), (1, "4", "true"),
+                   (2, "x", '"{}"'), (2, "y", '"7"'), (2, "z", "7")]
+    assert [tuple(r) for r in unnest_json_nested(df.where("id = 3"), "t").collect()] == [("1", "0", '"q"')]
+
+
 def test_order_lines_types_and_odd_values(spark):
     # made-up order items: text qty, empty discount, grouped display amounts, zero datetime, nested products
     items = ('[{"id": 9001, "sales_order_id": 101, "product_id": 7, "qty": "2", "price": "15000.00", '

@@ -50,14 +50,22 @@ def entries(text: Column) -> Column:
     """Members of a JSON object or elements of an array as array<struct<key,value>>.
 
     Keys are member names, or element positions as text from '0'. Values are
-    compact JSON text (strings unquoted). Null, scalars and bad text give null.
+    compact JSON text, so a string keeps its quotes and is no collection even
+    if it reads like one. Null, scalars and bad text give null.
     """
-    kind = json_kind(text)
-    as_object = F.map_entries(F.from_json(text, RECORD))
+    kind, parsed = json_kind(text), F.try_parse_json(text)
+    members = F.try_variant_get(parsed, "$", "map<string,variant>")
+    elements = F.try_variant_get(parsed, "$", "array<variant>")
+
+    def as_json(value: Column, node: Column) -> Column:
+        return F.when(F.schema_of_variant(node) == "STRING", F.to_json(node)).otherwise(value)
+
+    as_object = F.transform(
+        F.map_entries(F.from_json(text, RECORD)),
+        lambda e: F.struct(e["key"].alias("key"), as_json(e["value"], F.try_element_at(members, e["key"])).alias("value")))
     as_array = F.transform(
         F.from_json(text, TEXT_ARRAY),
-        lambda x, i: F.struct(i.cast("string").alias("key"), x.alias("value")),
-    )
+        lambda x, i: F.struct(i.cast("string").alias("key"), as_json(x, F.get(elements, i)).alias("value")))
     return F.when(kind == "object", as_object).when(kind == "array", as_array)
 
 
