@@ -164,6 +164,18 @@ def test_main_text_leaves_boilerplate_out(spark):
     assert found[2].text == "" and found[3].text == "plain"
 
 
+@pytest.mark.parametrize("page", [
+    "<article><h1>Title</h1><p>{lead}</p><section class='body'><p>{body}</p></section></article><div><a href='/'>Other pages</a></div>",
+    "<main><h1>Title</h1><section class='intro'>{lead}</section><section class='body w-1/2'>{body}</section></main><div><a href='/'>Other pages</a></div>",
+    "<div class='post'><h1>Title</h1><div class='intro'>{lead}</div><div class='body w-1/2'>{body}</div></div><div><a href='/'>Other pages</a></div>"])
+def test_main_text_is_the_whole_article(spark, page):
+    lead, body = "lead " * 60, "body " * 1000
+    # The second page has the host's path and a lead of its own.
+    rows = [(1, "http://a.example/1", page.format(lead="", body=body)), (2, "http://a.example/2", page.format(lead=lead, body=body))]
+    found = {r.page_id: r.text for r in pages.extract(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert found == {1: f"Title\n\n{body.strip()}", 2: f"Title\n\n{lead.strip()}\n\n{body.strip()}"}
+
+
 def test_neighbours_equal_all_pairs(spark):
     rng = np.random.default_rng(5)
     vectors = [rng.normal(size=8).tolist() for _ in range(900)] + [[1.0] * 8] * 20

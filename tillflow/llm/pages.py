@@ -1,8 +1,8 @@
 """Extracting the main text of web pages by consensus of their hosts.
 
 Each page scores its containers by the text they hold outside links and
-boilerplate, and votes for the path of the best one, a list of tags and
-classes without numbers. Spark adds up the votes of each host, and every page is
+boilerplate, widens the best one to the whole article around it, and votes for
+its path, a list of tags and classes without numbers. Spark adds up the votes of each host, and every page is
 read again with its host's winning path; a page without that path uses its
 own best container.
 """
@@ -44,7 +44,7 @@ def _named(tag: str, attributes: str) -> tuple[str, bool]:
     found = {name.lower(): a or b or c for name, a, b, c in NAMES.findall(attributes)} if "=" in attributes else {}
     words = set(re.split(r"[^a-z]+", f"{found.get('class', '')} {found.get('id', '')}".lower()))
     marked = tag not in ("html", "body", "article", "main") and bool(words & MARKS)
-    kind = ".".join([tag, *sorted(re.sub(r"\d+", "", x) for x in found.get("class", "").lower().split())])
+    kind = ".".join([tag, *sorted(re.sub(r"[\d/]+", "", x) for x in found.get("class", "").lower().split())])
     return kind, tag in ASIDE or marked or found.get("role", "").lower() in ROLES
 
 
@@ -97,8 +97,28 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     yield from closed()
 
 
+def whole(found: list[tuple[tuple[str, ...], str, int]], path: tuple[str, ...]) -> tuple[str, ...]:
+    """The path of all that belongs with the text in a container.
+
+    That is the outermost article or main element around it. Without one, it is
+    the container, widened as long as what stands beside it is mostly text
+    outside links.
+    """
+    tags = [step.split(".")[0] for step in path]
+    for end, tag in enumerate(tags, 1):
+        if tag in ("article", "main"):
+            return path[:end]
+    for end in range(len(path) - 1, 0, -1):
+        if tags[end - 1] in CONTAINERS:
+            beside = [(len(text), linked) for where, text, linked in found if where[:end] == path[:end] and where[:len(path)] != path]
+            if 2 * sum(linked for _, linked in beside) > sum(length for length, _ in beside):
+                break
+            path = path[:end]
+    return path
+
+
 def best_container(found: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, int]:
-    """The path of the container with the highest score, and the score; empty without text.
+    """The path of the container with the highest score, made whole, and the score; empty without text.
 
     A block counts fully for the container it stands in and half as much for
     each one further out; an article or main element counts half as much again.
@@ -114,7 +134,7 @@ def best_container(found: list[tuple[tuple[str, ...], str, int]]) -> tuple[str,
     if not scores:
         return "", 0
     path = max(scores, key=lambda p: (scores[p], -len(p), p))
-    return "/".join(path), round(scores[path])
+    return "/".join(whole(found, path)), round(scores[path])
 
 
 def main_text(page: str, path: str | None) -> str:
@@ -122,8 +142,9 @@ def main_text(page: str, path: str | None) -> str:
     found = list(blocks(page))
     for wanted in (path, best_container(found)[0]):
         steps = tuple(wanted.split("/")) if wanted else ()
-        if steps and (inside := [text for where, text, _ in found if where[:len(steps)] == steps]):
-            return "\n\n".join(inside)
+        if steps and any(where[:len(steps)] == steps for where, _, _ in found):
+            steps = whole(found, steps)
+            return "\n\n".join(text for where, text, _ in found if where[:len(steps)] == steps)
     return "\n\n".join(text for _, text, _ in found)
 
 
