@@ -176,6 +176,27 @@ def test_main_text_is_the_whole_article(spark, page):
     assert found == {1: f"Title\n\n{body.strip()}", 2: f"Title\n\n{lead.strip()}\n\n{body.strip()}"}
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'><article><h1>T</h1>{text}</article></div>",
+    "<div id='main-with-ads'><p>{text}</p></div>",
+    "<div class='widget'><p>{text}</p></div>",
+    "<form id='page'><header><h1>Site</h1></header><div class='post'>{text}</div></form>",
+    "<div class='banner-layout'><main>{text}</main></div>",
+    "<article><div class='text social'>{text}</div></article>",
+    "<main><div class='share'><article>{text}</article></div></main>"])
+def test_marked_layout_around_the_text_is_no_boilerplate(page):
+    text = "word " * 100
+    html = "<body><nav><a href='/'>Home</a></nav>" + page.format(text=text) + "<div class='related'><article><h1>Other</h1>Teaser</article></div><footer>End</footer>"
+    if "<article>" not in page:
+        html = html.replace("<div class='related'><article><h1>Other</h1>Teaser</article></div>", "<div class='related'>Teaser</div>")
+    assert pages.main_text(html, None).removeprefix("T\n\n") == text.strip()
+
+
+def test_comments_longer_than_the_article_stay_out():
+    comments = "<div class='comments'>" + "<article>First of all</article>" * 50 + "</div>"
+    assert pages.main_text(f"<main><article><h1>Title</h1><p>A short text.</p></article>{comments}</main>", None) == "Title\n\nA short text."
+
+
 def test_neighbours_equal_all_pairs(spark):
     rng = np.random.default_rng(5)
     vectors = [rng.normal(size=8).tolist() for _ in range(900)] + [[1.0] * 8] * 20

@@ -37,36 +37,70 @@ ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dial
 MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie",
          "cookies", "disqus", "footer", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
          "promoted", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Part of a class or id that tells what stands beside or inside a layout element.
+BESIDE = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_][\w-]+")
 
 
 def _named(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's step in a path, and whether it is boilerplate."""
+    """An element's step in a path, and whether it is marked as boilerplate."""
     found = {name.lower(): a or b or c for name, a, b, c in NAMES.findall(attributes)} if "=" in attributes else {}
-    words = set(re.split(r"[^a-z]+", f"{found.get('class', '')} {found.get('id', '')}".lower()))
+    words = set(re.split(r"[^a-z]+", BESIDE.sub("", f"{found.get('class', '')} {found.get('id', '')}".lower())))
     marked = tag not in ("html", "body", "article", "main") and bool(words & MARKS)
     kind = ".".join([tag, *sorted(re.sub(r"[\d/]+", "", x) for x in found.get("class", "").lower().split())])
     return kind, tag in ASIDE or marked or found.get("role", "").lower() in ROLES
 
 
-def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
-    """The page's blocks of text outside boilerplate: path of open elements, text, and characters of it in links."""
-    stack: list[tuple[str, str, bool]] = []  # tag, step, boilerplate
-    parts: list[str] = []
-    linked, at = 0, 0
+def boilerplate(elements: list[tuple[str, bool, tuple[int, ...]]], held: dict[tuple[int, ...], int]) -> set[int]:
+    """The numbers of the marked elements that are boilerplate indeed.
 
-    def closed() -> Iterator[tuple[tuple[str, ...], str, int]]:
-        nonlocal linked
-        if parts and (text := " ".join("".join(parts).split())):
-            yield tuple(step for tag, step, _ in stack if tag in BLOCK), text, linked
-        parts.clear()
-        linked = 0
+    ``elements`` has the tag, the mark, and the numbers of the element and those
+    around it; ``held`` has the length of text outside links by such numbers. A
+    mark doesn't count on an element that holds the main element, the longest
+    article or the title, or most of the text. Beside that article the
+    amount of text tells nothing: comments may be longer.
+    """
+    size: dict[int, int] = defaultdict(int)
+    for inside, length in held.items():
+        for number in inside:
+            size[number] += length
+    articles = {n for n, (tag, marked, _) in enumerate(elements) if tag == "article" and not marked and size[n]}
+    longest = max(articles, key=lambda n: (size[n], -n), default=None)
+    texts = {n for n, (tag, marked, _) in enumerate(elements) if n == longest or tag == "main" and not marked and size[n]}
+    spared = {number for n in texts for number in elements[n][2]}
+    for tag, marked, inside in elements:
+        if tag == "h1" and (not texts or texts.intersection(inside)):
+            teaser = longest not in inside and not articles.isdisjoint(inside)
+            if not teaser and not any(elements[n][0] == "header" and elements[n][1] for n in inside):  # a site's header has the site's name
+                spared.update(inside)
+    for n, (_, marked, inside) in enumerate(elements):
+        if marked and (longest is None or longest in inside):
+            if 2 * size[n] > min((size[i] for i in texts.intersection(inside)), default=sum(held.values())):
+                spared.add(n)
+    return {n for n, (_, marked, _) in enumerate(elements) if marked} - spared
+
+
+def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
+    """The page's blocks of text outside boilerplate: path of open elements, text, and characters of it in links."""
+    # Marks are judged when all is read, so each open element has the numbers of the elements that matter for it.
+    stack: list[tuple[str, str, tuple[int, ...], bool]] = []  # tag, step, numbers, in a link
+    elements: list[tuple[str, bool, tuple[int, ...]]] = []
+    held: dict[tuple[int, ...], int] = defaultdict(int)
+    found: list[tuple[tuple[str, ...], list[tuple[tuple[int, ...], str, bool]]]] = []
+    parts: list[tuple[tuple[int, ...], str, bool]] = []
+    at = 0
+
+    def closed() -> None:
+        nonlocal parts
+        if parts:
+            found.append((tuple(x[1] for x in stack if x[0] in BLOCK), parts))
+            parts = []
 
     def text(end: int) -> None:
-        nonlocal linked
-        if end > at and not any(x[2] for x in stack):
-            parts.append(html.unescape(page[at:end]))
-            if any(x[0] == "a" for x in stack):
-                linked += end - at
+        if end > at and (parts or not page[at:end].isspace()):
+            inside, link = stack[-1][2:] if stack else ((), False)
+            parts.append((inside, page[at:end], link))
+            if not link:
+                held[inside] += len(page[at:end].strip())
 
     for token in TOKEN.finditer(page):
         text(token.start())
@@ -75,9 +109,9 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         if not tag:
             continue
         if tag in BLOCK:
-            yield from closed()
-        elif tag == "br":
-            parts.append(" ")
+            closed()
+        elif tag == "br" and parts:
+            parts.append(((), " ", False))
         if token[2]:
             if any(x[0] == tag for x in stack):
                 while stack.pop()[0] != tag:
@@ -88,13 +122,24 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
                     pass
             if stack and stack[-1][0] in ENDED.get(tag, ()):
                 stack.pop()
-            step, boilerplate = _named(tag, token[4])
+            step, marked = _named(tag, token[4])
             # A header inside an article holds its title; elsewhere it is the site's.
             if tag == "header" and not any(x[0] in ("article", "main") for x in stack):
-                boilerplate = True
-            stack.append((tag, step, boilerplate))
+                marked = True
+            inside, link = stack[-1][2:] if stack else ((), False)
+            if marked or tag in ("article", "main", "h1"):
+                inside = (*inside, len(elements))
+                elements.append((tag, marked, inside))
+            stack.append((tag, step, inside, link or tag == "a"))
     text(len(page))
-    yield from closed()
+    closed()
+    left_out = boilerplate(elements, held)
+    kept = []
+    for path, parts in found:
+        parts = [part for part in parts if left_out.isdisjoint(part[0])]
+        if joined := " ".join("".join(html.unescape(raw) for _, raw, _ in parts).split()):
+            kept.append((path, joined, sum(len(raw) for _, raw, link in parts if link)))
+    return kept
 
 
 def whole(found: list[tuple[tuple[str, ...], str, int]], path: tuple[str, ...]) -> tuple[str, ...]:
@@ -139,7 +184,7 @@ def best_container(found: list[tuple[tuple[str, ...], str, int]]) -> tuple[str,
 
 def main_text(page: str, path: str | None) -> str:
     """The blocks inside the given container path, or inside the page's own best one if it has none of it."""
-    found = list(blocks(page))
+    found = blocks(page)
     for wanted in (path, best_container(found)[0]):
         steps = tuple(wanted.split("/")) if wanted else ()
         if steps and any(where[:len(steps)] == steps for where, _, _ in found):
@@ -157,7 +202,7 @@ def extract(pages: DataFrame, page_id: str = "page_id", url: str = "url", page:
     """
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     hosted = pages.select(page_id, url, F.col(page).alias("_page"), host.alias("_host"))
-    votes = (map_texts(hosted, "_page", ("_host",), lambda: lambda value: best_container(list(blocks(value))), "path string, score long")
+    votes = (map_texts(hosted, "_page", ("_host",), lambda: lambda value: best_container(blocks(value)), "path string, score long")
              .where("path != ''").groupBy("_host", "path").agg(F.sum("score").alias("score")))
     winners = votes.groupBy("_host").agg(F.max_by("path", F.struct("score", "path")).alias("_path"))
     schema = f"page_id {dict(pages.dtypes)[page_id]}, url string, text string"
