@@ -123,6 +123,20 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked[0][0].startswith("é mail [EMAIL], ip [IP] or 10.0.0.999, card [CARD], [PHONE], iban [IBAN]") and masked[1][0] is None
 
 
+def found_in(spark, texts):
+    """What personal data each text has."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    spans = [r.spans.split(",") if r.spans else [] for r in personal_data.personal_data(docs).orderBy("doc_id").collect()]
+    return [[text[int(a):int(b)] for _, a, b in (s.split(":") for s in found)] for text, found in zip(texts, spans)]
+
+
+def test_account_numbers_end_where_their_country_says(spark):
+    # The usual test numbers.
+    german, belgian = "DE89 3704 0044 0532 0130 00", "BE68 5390 0754 7034"
+    texts = [f"IBAN {german} BIC COBADEFFXXX", "DE89370400440532013000 EUR 500", f"{german} {belgian} 12", f"BE12 {german}", f"{german}1", "DE88370400440532013000"]
+    assert found_in(spark, texts) == [[german], ["DE89370400440532013000"], [german, belgian], [german], [], []]
+
+
 def test_packing_places_every_token_and_respects_conflicts(spark):
     rows = [(i, random.randint(0, 250), f"s{i % 7}" if i % 3 else None, i // 2) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id int, n_tokens long, source string, cluster long")

@@ -5,6 +5,8 @@ mod 97 for bank accounts) and context words shortly before a span raise its
 score. Emails, network addresses, cards and phone numbers always count; bank
 accounts and social security numbers need a score of ``THRESHOLD``.
 
+A bank account number has the length that its country sets, whatever follows it.
+
 Positions are code points, end exclusive. Matches are leftmost and don't
 overlap within a kind. Possessive repeats and the look-behind only keep the
 matcher from trying again inside a run that has failed; they match the same.
@@ -32,15 +34,24 @@ class Kind:
     score: float
     context: str
     base: bool = True
+    #: Characters after which the search goes on, if not those of the whole match; the pattern then looks ahead and captures the match.
+    step: int | None = None
 
 
+#: Countries by the length of their bank account numbers.
+ACCOUNTS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+ACCOUNT = "|".join(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, countries in ACCOUNTS.items())
 PART = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2}|)"
 KINDS = (
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", 0.9, "mail|contact"),
     Kind("ip", r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"[0-9]\.[0-9]++\.[0-9]", 0.7, r"\bip\b|address|host|server"),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", r"[0-9](?:[\x20-]?[0-9]){13}", 0.9, "card|visa|payment"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", 0.7, "phone|tel|call|mobile"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}", 0.8, "iban|account|bank", False),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=({ACCOUNT})(?![A-Za-z0-9]))[A-Z]{{2}}", "[A-Z]{2}[0-9]{2}", 0.8, "iban|account|bank", False, 2),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "[0-9]{3}-[0-9]{2}-[0-9]{4}", 0.3, "ssn|social security", False),
 )
 
@@ -82,19 +93,23 @@ def _valid(kind: str, value: Column) -> Column:
 def _found(text: Column, rank: int, kind: Kind) -> Column:
     """The spans of one kind in order; texts between matches tell where each match stands."""
     pattern = F.lit(kind.pattern)
-    between, matches = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
+    between, matches = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0 if kind.step is None else 1))
     pairs = F.arrays_zip(between.alias("before"), matches.alias("match"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    state = f"struct<at:int,until:int,spans:array<{SPAN}>>"
+    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("until"), F.array().cast(f"array<{SPAN}>").alias("spans")).cast(state)
 
     def step(done: Column, pair: Column) -> Column:
         before, match = pair["before"], pair["match"]
         begin = done["at"] + F.length(before)
+        end = begin + F.length(match)
+        found = match.isNotNull() & (begin >= done["until"]) & _valid(kind.name, match)
         context = F.lower(F.substr(before, F.greatest(F.length(before) - NEAR + 1, F.lit(1)))).rlike(kind.context)
-        span = F.struct(begin.alias("start"), (begin + F.length(match)).alias("end"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
+        span = F.struct(begin.alias("start"), end.alias("end"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
                         (F.lit(kind.score) + F.when(context, 0.3).otherwise(0.0)).alias("score"))
-        more = F.when(match.isNotNull() & _valid(kind.name, match), F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
-        return F.struct((begin + F.coalesce(F.length(match), F.lit(0))).alias("at"), more.cast(f"array<{SPAN}>").alias("spans")).cast(f"struct<at:int,spans:array<{SPAN}>>")
-    spans = F.aggregate(pairs, start.cast(f"struct<at:int,spans:array<{SPAN}>>"), step, lambda done: done["spans"])
+        more = F.when(found, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
+        after = begin + F.coalesce(F.length(match) if kind.step is None else F.lit(kind.step), F.lit(0))
+        return F.struct(after.alias("at"), F.when(found, end).otherwise(done["until"]).alias("until"), more.alias("spans")).cast(state)
+    spans = F.aggregate(pairs, start, step, lambda done: done["spans"])
     return F.when(text.rlike(kind.hint), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
