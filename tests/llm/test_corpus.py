@@ -137,6 +137,15 @@ def test_account_numbers_end_where_their_country_says(spark):
     assert found_in(spark, texts) == [[german], ["DE89370400440532013000"], [german, belgian], [german], [], []]
 
 
+def test_context_counts_on_both_sides_and_for_a_whole_list(spark):
+    # Invented numbers.
+    many = [f"{n}-45-6789" for n in range(100, 130)]
+    listed = ", ".join(many)
+    texts = ["SSN: 123-45-6789, 987-65-4321", "123-45-6789 (SSN)", f"Social security numbers: {listed}", f"{listed} (SSN)", listed,
+             "SSN 123-45-6789" + " " * 100 + "987-65-4321"]
+    assert found_in(spark, texts) == [["123-45-6789", "987-65-4321"], ["123-45-6789"], many, many, [], ["123-45-6789"]]
+
+
 def test_packing_places_every_token_and_respects_conflicts(spark):
     rows = [(i, random.randint(0, 250), f"s{i % 7}" if i % 3 else None, i // 2) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id int, n_tokens long, source string, cluster long")

@@ -1,8 +1,9 @@
 """Finding and masking personal data with Spark's own expressions.
 
 Regular expressions propose spans, checksums confirm them (Luhn for cards,
-mod 97 for bank accounts) and context words shortly before a span raise its
-score. Emails, network addresses, cards and phone numbers always count; bank
+mod 97 for bank accounts) and context words shortly before or after a span
+raise its score, and that of others of its kind close to it, so one heading
+serves a whole list. Emails, network addresses, cards and phone numbers always count; bank
 accounts and social security numbers need a score of ``THRESHOLD``.
 
 A bank account number has the length that its country sets, whatever follows it.
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 THRESHOLD = 0.6
-#: Characters before a span in which a context word counts.
+#: Characters before and after a span in which a context word counts, and at most between spans that share their context.
 NEAR = 40
 SPAN = "struct<start:int,end:int,rank:int,kind:string,score:double>"
 
@@ -90,27 +91,38 @@ def _valid(kind: str, value: Column) -> Column:
     return _mod_97(value) if kind == "iban" else F.lit(True)
 
 
+def _shared(found: Column) -> Column:
+    """The spans of one kind, last first, each with the context of a close one after it."""
+    def step(done: Column, span: Column) -> Column:
+        later = F.get(done, F.size(done) - 1)
+        score = F.when(later["start"] - span["end"] <= NEAR, F.greatest(span["score"], later["score"])).otherwise(span["score"])
+        return F.concat(done, F.array(span.withField("score", score))).cast(f"array<{SPAN}>")
+    return F.aggregate(F.reverse(found), F.array().cast(f"array<{SPAN}>"), step)
+
+
 def _found(text: Column, rank: int, kind: Kind) -> Column:
-    """The spans of one kind in order; texts between matches tell where each match stands."""
+    """The spans of one kind, last first; texts between matches tell where each match stands."""
     pattern = F.lit(kind.pattern)
     between, matches = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0 if kind.step is None else 1))
-    pairs = F.arrays_zip(between.alias("before"), matches.alias("match"))
-    state = f"struct<at:int,until:int,spans:array<{SPAN}>>"
-    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("until"), F.array().cast(f"array<{SPAN}>").alias("spans")).cast(state)
+    pairs = F.arrays_zip(between.alias("before"), matches.alias("match"), F.slice(between, 2, F.size(between)).alias("after"))
+    state = f"struct<at:int,until:int,near:boolean,spans:array<{SPAN}>>"
+    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("until"), F.lit(False).alias("near"), F.array().cast(f"array<{SPAN}>").alias("spans")).cast(state)
 
     def step(done: Column, pair: Column) -> Column:
         before, match = pair["before"], pair["match"]
         begin = done["at"] + F.length(before)
         end = begin + F.length(match)
         found = match.isNotNull() & (begin >= done["until"]) & _valid(kind.name, match)
-        context = F.lower(F.substr(before, F.greatest(F.length(before) - NEAR + 1, F.lit(1)))).rlike(kind.context)
+        rest = F.lit(0) if kind.step is None else F.length(match) - kind.step  # of the match, in the text after it
+        around = F.concat_ws("\n", F.substr(before, F.greatest(F.length(before) - NEAR + 1, F.lit(1))), F.substr(pair["after"], rest + 1, F.lit(NEAR)))
+        context = F.lower(around).rlike(kind.context) | (done["near"] & (F.length(before) <= NEAR))
         span = F.struct(begin.alias("start"), end.alias("end"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
                         (F.lit(kind.score) + F.when(context, 0.3).otherwise(0.0)).alias("score"))
         more = F.when(found, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
         after = begin + F.coalesce(F.length(match) if kind.step is None else F.lit(kind.step), F.lit(0))
-        return F.struct(after.alias("at"), F.when(found, end).otherwise(done["until"]).alias("until"), more.alias("spans")).cast(state)
+        return F.struct(after.alias("at"), F.when(found, end).otherwise(done["until"]).alias("until"), context.alias("near"), more.alias("spans")).cast(state)
     spans = F.aggregate(pairs, start, step, lambda done: done["spans"])
-    return F.when(text.rlike(kind.hint), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
+    return F.when(text.rlike(kind.hint), _shared(spans)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def spans(text: Column) -> Column:
