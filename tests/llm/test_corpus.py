@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tillflow.llm import (byte_pairs, components, fingerprints, likelihood, neighbours, packing, pages, personal_data, quality,
-                          repeats, token_counts)
+                          queries, repeats, token_counts)
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 ALPHABET = ["a", "b", "th", "er", "ing", " ", "  ", "\n", "é", "😀", "1", "0", "$", "-", "==", "梦", "　", "<s>"]
@@ -159,6 +159,16 @@ def test_packing_places_every_token_and_respects_conflicts(spark):
             assert len(held) == len(set(held))
 
 
+def test_near_copies_share_no_sequence(spark, tmp_path):
+    words = [f"word{n}" for n in range(400)]
+    # Copies with one word changed or one more blank, without an id too.
+    texts = [" ".join([*words[:n * 20], f"other{n}", *words[n * 20 + 1:]]) + " " * n for n in range(10)]
+    rows = [(n if n < 7 else None, text, f"s{n}") for n, text in enumerate(texts)] + [(50, "something else", "t")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    packed = queries.packed_sequences(spark, str(tmp_path)).collect()
+    assert len(packed) == 11 and len({r.sequence_id for r in packed if r.doc_id != 50}) == 10
+
+
 def test_lengths_for_packing_equal_the_encoder(spark, docs):
     more = docs.select("doc_id", "text").union(spark.createDataFrame([(20, "a" + " " * 1_000_000 + "b"), (21, "x" * 50_000)], "doc_id long, text string"))
     ours = byte_pairs.BytePairs.load(f"{FOLDER}/byte_bpe_50k.tiktoken")

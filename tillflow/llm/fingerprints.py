@@ -27,17 +27,24 @@ GROUP = 50_000
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
 
-def fingerprint(text: str, width: int) -> int:
-    """The SimHash of a text's word shingles, as a signed 64-bit integer; zero for a text without words."""
+def shingles(text: str, width: int) -> np.ndarray:
+    """The hash of every run of ``width`` words, or of all words if there are fewer."""
     words = text.encode().lower().split()  # on bytes, both know ASCII only
     if not words:
-        return 0
+        return np.empty(0, np.uint64)
     joined = b" ".join(words)
     ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
     starts = np.concatenate([[0], ends[:-1] + 1])
     width = min(width, len(words))
     spans = zip(starts[:len(words) - width + 1].tolist(), ends[width - 1:].tolist())
-    hashes = np.fromiter((xxhash.xxh64_intdigest(joined[a:b], 42) for a, b in spans), np.uint64, len(words) - width + 1)
+    return np.fromiter((xxhash.xxh64_intdigest(joined[a:b], 42) for a, b in spans), np.uint64, len(words) - width + 1)
+
+
+def fingerprint(text: str, width: int) -> int:
+    """The SimHash of a text's word shingles, as a signed 64-bit integer; zero for a text without words."""
+    hashes = shingles(text, width)
+    if not len(hashes):
+        return 0
     octets = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)
     ones = np.concatenate([np.bincount(octets[:, i], minlength=256) @ _BITS for i in range(8)])
     return int.from_bytes(np.packbits(2 * ones > len(hashes), bitorder="little").tobytes(), "little", signed=True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import byte_pairs, fingerprints, likelihood, neighbours, packing, pages, personal_data, quality, repeats, token_counts
+from tillflow.llm import byte_pairs, fingerprints, likelihood, near_copies, neighbours, packing, pages, personal_data, quality, repeats, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,12 +33,14 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The training sequence of 4,096 tokens that each piece of each document goes to; copies are a cluster."""
-    return pack_documents(_table(spark, folder, "documents"))
+    """The training sequence of 4,096 tokens that each piece of each document goes to; near copies are a cluster."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "source")
+    counted = packing.token_lengths(docs, keep=("doc_id", "text", "source"))
+    return packing.pack(near_copies.clusters(counted, keep=("doc_id", "source", "n_tokens")))
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Count tokens and pack; texts that differ in letter case at most are one duplicate cluster."""
+    """Count tokens and pack documents without near duplicates; texts that differ in letter case at most are one cluster."""
     clustered = docs.select("doc_id", "text", "source", F.xxhash64(F.lower("text")).alias("cluster"))
     return packing.pack(packing.token_lengths(clustered, keep=("doc_id", "source", "cluster")))
 
