@@ -82,6 +82,14 @@ def test_stock_against_sales(spark, landed):
         ("North", "10", "1", "3", "5.00", "5.00", "0.00", "0.00"), ("North", "9", "1", "3", "20.00", "14.50", "5.00", "-0.50")]
 
 
+def test_forecast_learns_from_all_days(spark):
+    first = dt.date(2024, 9, 2)
+    days = [("closed", first - dt.timedelta(days=k), 10) for k in range(60, 100)] + [("steady", first - dt.timedelta(days=k), 10) for k in range(1, 141)]
+    demand = spark.createDataFrame(days, "outlet_name string, day date, orders long")
+    found = {(r.outlet_name, r.day): r.forecast for r in sales.expected_demand(demand, first, 7).collect()}
+    assert len(found) == 14 and all(0 < value < 5 if outlet == "closed" else value == pytest.approx(10) for (outlet, _), value in found.items())
+
+
 def test_forecast_beats_last_week_and_sees_no_held_out_day(spark, data_dir, tmp_path, landed):
     root = str(data_dir / "sf0.01")
     wh = Warehouse(spark, str(tmp_path / "warehouse"))

@@ -143,24 +143,25 @@ def stock_movements(spark: SparkSession, root: str, warehouse: Warehouse | None
         amount(F.col("new_qty") - F.col("old_qty") + quantity, "unexplained_qty"))
 
 
-#: Days that a forecast learns from, and how many weeks of the outlet's overall level are mixed into each weekday's.
-LEARNED_DAYS = 56
+#: Days after which a day counts half as much for a forecast, and how many weeks of the outlet's overall level are mixed into each weekday's.
+HALVED_DAYS = 28
 LEVEL_WEEKS = 1
 
 
 def expected_demand(demand: DataFrame, first: dt.date, days: int) -> DataFrame:
     """Orders expected per outlet on each of ``days`` days from ``first``, learned from the days before it.
 
-    The mean of the same weekday in recent weeks, drawn towards the outlet's
-    mean of all days. Only outlets with demand before ``first`` have rows.
+    The mean of the same weekday in all weeks, older ones counting less, drawn
+    towards the outlet's mean of all days. Only outlets with demand before ``first`` have rows.
     """
-    start = first - dt.timedelta(days=LEARNED_DAYS)
     past = demand.where(F.col("day") < F.lit(first))
-    recent = F.when(F.col("day") >= F.lit(start), F.col("orders")).otherwise(0)
-    same = [F.sum(F.when(F.weekday("day") == k, recent).otherwise(0)) for k in range(7)]
-    opened = F.greatest(F.min("day"), F.lit(start))
-    learned = past.groupBy("outlet_name").agg(F.array(*same).alias("by_weekday"), F.sum(recent).alias("total"),
-                                              F.date_diff(F.lit(first), opened).alias("span"))
+    weight = lambda days: F.pow(F.lit(0.5), F.floor(days / HALVED_DAYS))
+    weighted = F.col("orders") * weight(F.date_diff(F.lit(first), "day") - 1)
+    same = [F.sum(F.when(F.weekday("day") == k, weighted).otherwise(0.0)) for k in range(7)]
+    age = F.date_diff(F.lit(first), F.min("day"))
+    # The weights of all days since the first one, those without orders too.
+    span = 2 * HALVED_DAYS * (1 - weight(age)) + age % HALVED_DAYS * weight(age)
+    learned = past.groupBy("outlet_name").agg(F.array(*same).alias("by_weekday"), F.sum(weighted).alias("total"), span.alias("span"))
     grid = learned.withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(first + dt.timedelta(days=days - 1)))))
     weekly = F.get("by_weekday", F.weekday("day"))
     level = F.col("total") / F.col("span")
