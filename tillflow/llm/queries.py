@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import byte_pairs, fingerprints, likelihood, near_copies, neighbours, packing, pages, personal_data, quality, repeats, token_counts
+from tillflow.llm import (byte_pairs, collocations, fingerprints, likelihood, near_copies, neighbours, packing, pages, personal_data,
+                          quality, repeats, subwords, token_counts)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +70,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest neighbours, by cosine, of every fiftieth vector among all vectors."""
     vectors = _table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together more often than chance."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def subword_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Subword count and digests of the subword ids and of the text decoded from them."""
+    return subwords.round_trip(_table(spark, folder, "documents"))
