@@ -44,7 +44,7 @@ def plain(rows, longest, least, top):
     return found
 
 
-@pytest.mark.parametrize("longest, held", [(3, 2_000_000), (3, 500), (4, 500), (2, 500)])
+@pytest.mark.parametrize("longest, held", [(3, 500_000), (3, 500), (4, 500), (2, 500)])
 def test_phrases_equal_plain_counts(spark, monkeypatch, longest, held):
     monkeypatch.setattr(collocations, "HELD", held)
     docs = spark.createDataFrame(ROWS, "lang string, text string, n int")

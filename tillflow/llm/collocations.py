@@ -30,7 +30,7 @@ from tillflow.llm.texts import settled
 #: Signs that end a sequence, all read as line breaks; letters A to Z are read as lower case.
 BREAKS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
 #: Words a task gathers before it counts them.
-HELD = 2_000_000
+HELD = 500_000
 #: Bits of the map of common sequences. When they fill up, more rare sequences are counted in vain; results stay the same.
 BITS = 1 << 27
 
