@@ -69,6 +69,15 @@ def entries(text: Column) -> Column:
     return F.when(kind == "object", as_object).when(kind == "array", as_array)
 
 
+# From where the last match ended: anything but numbers, strings as a whole; then a number.
+_NUMBER = r'''\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'''
+
+
+def numbers_as_text(text: Column) -> Column:
+    """JSON text with its numbers in quotes, so that parsing keeps them as written ('12500000.50', not 1.25000005E7)."""
+    return F.regexp_replace(text, _NUMBER, r'$1"$2"')
+
+
 def scalar_text(doc: Column, path: str) -> Column:
     """Text of a scalar at ``path`` of a variant; null for missing, null, object, array."""
     node = F.try_variant_get(doc, path, "variant")

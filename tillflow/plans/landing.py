@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions import cleaning, try_cast
-from tillflow.functions.json import RECORD, entries, scalar_text
+from tillflow.functions.json import RECORD, numbers_as_text, scalar_text
 from tillflow.operators.conform import conform, to_timestamp
 from tillflow.operators.unnest import unnest_json
 from tillflow.plans.orders import latest_order_docs, typed_headers
@@ -132,7 +132,7 @@ def stamp_lineage(spark: SparkSession, root: str, load_day: dt.date = dt.date(20
 def json_project(spark: SparkSession, root: str) -> DataFrame:
     """Named scalar fields of order documents; objects, arrays, nulls and missing keys give null."""
     d = docs(read_table(spark, root, "order_docs")).where("valid")
-    d = d.where(F.col("http_status") == 200).withColumn("v", F.try_parse_json("body"))
+    d = d.where(F.col("http_status") == 200).withColumn("v", F.try_parse_json(numbers_as_text(F.col("body"))))
     return d.select("doc_id", *[scalar_text(F.col("v"), f"$.data.{k}").alias(k)
                                 for k in ("order_no", "customer_name", "total_amount", "serve_bys")])
 

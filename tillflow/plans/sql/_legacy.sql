@@ -1,11 +1,11 @@
 -- shared: order lines unnested from repaired legacy item text of stored details, all outlets and days
 WITH ld AS (
-  SELECT d.id AS detail_id, d.order_date, h.outlet_name,
+  SELECT d.id AS detail_id, d.order_date, h.outlet_name, h.id AS header_id,
     replace(replace(replace(replace(replace(replace(replace(replace(d.orderitems,
       'NULL', 'null'), 'pedas""', 'pedas"'), ': p', ': "p'), 'pedas" ', 'pedas '), 'panas""', 'panas"'),
       'None', 'null'), ': j', ': "j'), '"note": n', '"note": "n') AS repaired
   FROM stored_order_details d LEFT JOIN stored_orders h ON d.id = try_cast(h.id AS BIGINT)),
-li AS (SELECT detail_id, order_date, outlet_name, e.value AS item FROM ld, json_each(ld.repaired) e
+li AS (SELECT detail_id, order_date, outlet_name, header_id, e.value AS item FROM ld, json_each(ld.repaired) e
        WHERE json_valid(repaired) AND json_type(repaired) = 'ARRAY'),
 lv AS (SELECT *, (SELECT map_from_entries(list(struct_pack(k := key, v := CASE WHEN type = 'NULL' THEN NULL
                     WHEN type = 'VARCHAR' THEN json_extract_string(value, '$') ELSE CAST(value AS VARCHAR) END)))
@@ -20,5 +20,5 @@ lines AS (
     nullif(m['note'], '') AS note,
     CASE WHEN regexp_full_match(m['modified_time'], '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_cast(m['modified_time'] AS TIMESTAMP) END AS modified_time,
     CASE WHEN products_type IN ('ARRAY', 'OBJECT') THEN NULL ELSE nullif(m['products'], '') END AS products,
-    order_date, outlet_name, nullif(m['status'], '') AS status
+    order_date, outlet_name, header_id, nullif(m['status'], '') AS status
   FROM lv)

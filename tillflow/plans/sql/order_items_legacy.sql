@@ -1,4 +1,4 @@
 {legacy}
 SELECT id, sales_order_id, product_id, qty, price, amount, famount, fprice, note, modified_time, products, order_date, outlet_name
 FROM lines
-WHERE outlet_name IS NOT NULL
+WHERE header_id IS NOT NULL

@@ -271,18 +271,15 @@ def append_by_name(spark, root, start=dt.date(2024, 9, 9), end=dt.date(2024, 9,
     """
     wh = warehouse or Warehouse(spark, run_folder(spark, "append_by_name"))
     if not wh.exists("close_order"):
-        wh.overwrite("close_order", headers(spark, root).select(*STORED_HEADER))
-    target = wh.read("close_order")
+        wh.overwrite("close_order", with_order_partitions(stored_headers(spark, root)), ORDER_PARTITIONS)
     landed = read_table(spark, root, "order_pages").where(
         (F.col("window_start") >= F.lit(start)) & (F.col("window_end") <= F.lit(end)))
     recs = page_records(landed)
     declared = F.array(*[F.lit(c) for c in table("close_order").names])
     unknown = recs.where(F.size(F.array_except(F.map_keys("fields"), declared)) > 0).limit(1).count()
     if unknown == 0:
-        batch = typed_headers(recs).select(*[c for c in STORED_HEADER])
-        batch.write.mode("append").parquet(wh.path("close_order"))
-        target = wh.read("close_order")
-    return target.select(*APPEND_REPORT)
+        wh.append("close_order", with_order_partitions(typed_headers(recs).select(*STORED_HEADER)), ORDER_PARTITIONS)
+    return wh.read("close_order").select(*APPEND_REPORT)
 
 
 # Order-line keys whose empty text the legacy procedure turns into null before inserting.
@@ -294,7 +291,7 @@ LEGACY_EMPTY_TO_NULL = ("addon_price", "amount", "cost_amount", "cost_price", "d
 def legacy_value(raw, name: str):
     """An item value as the legacy procedure extracts it, before conversion to the column type."""
     if name in LEGACY_EMPTY_TO_NULL:
-        raw = F.when(raw != "", raw)
+        raw = cleaning.blank_to_null(raw)
     if name == "famount":
         raw = F.replace(raw, F.lit("."), F.lit(""))
     if name == "modified_time":
@@ -303,13 +300,18 @@ def legacy_value(raw, name: str):
 
 
 def insert_select(spark, root, warehouse: Warehouse | None = None) -> DataFrame:
-    """Append legacy order lines to the order-line table by position; any conversion error lands nothing."""
+    """Append legacy order lines to the order-line table by position and return them.
+
+    Lines of details without a header stay out. One value that doesn't fit its
+    column, and nothing lands.
+    """
     wh = warehouse or Warehouse(spark, run_folder(spark, "insert_select"))
     schema = ITEM_COLUMNS
-    ex = explode_items(legacy_documents(spark, root).where("parses"), "repaired", ())
+    where = ("order_date", "outlet_name")
+    ex = explode_items(legacy_documents(spark, root, orphans=False).where("parses"), "repaired", where)
     raw = [legacy_value(F.col("fields")[f.name], f.name) for f in schema.struct.fields]
     raw[schema.names.index("products")] = nested_null(raw[schema.names.index("products")])
-    values = ex.select(F.array(*raw).alias("v"))
+    values = ex.select(*where, F.array(*raw).alias("v"))
     typed = [convert(F.col("v")[i], f.dataType).alias(f.name) for i, f in enumerate(schema.struct.fields)]
     errors = F.lit(False)
     for i, f in enumerate(schema.struct.fields):
@@ -317,21 +319,22 @@ def insert_select(spark, root, warehouse: Warehouse | None = None) -> DataFrame:
         if f.name in schema.lengths:
             bad = bad | F.coalesce(F.length(F.col("v")[i]) > schema.lengths[f.name], F.lit(False))
         errors = errors | bad
-    checked = values.select("v", F.struct(*typed).alias("t")).withColumn("_err", errors)
+    checked = values.select(*where, "v", F.struct(*typed).alias("t")).withColumn("_err", errors)
     staged = wh.stage("orderitem_batch", checked)
-    failed = staged.where("_err").limit(1).count() > 0
-    empty = spark.createDataFrame([], schema.struct)
-    if not wh.exists("close_order_detail_orderitem"):
-        empty.write.mode("overwrite").parquet(wh.path("close_order_detail_orderitem"))
-    if not failed:
-        staged.select("t.*").write.mode("append").parquet(wh.path("close_order_detail_orderitem"))
-    return wh.read("close_order_detail_orderitem").select("id", "sales_order_id", "qty", "amount")
-
-
-def _default_run(spark, root, outlet):
-    row = (read_table(spark, root, "order_pages").where((F.col("outlet_name") == outlet) & (F.col("run_kind") == "backfill"))
+    rows = staged.select("t.*", *where, F.lit(None).cast("bigint").alias("doc_id"))
+    if staged.where("_err").isEmpty():
+        wh.append("close_order_detail_orderitem", with_order_partitions(rows), ORDER_PARTITIONS)
+    else:
+        rows = rows.limit(0)
+    return rows.select("id", "sales_order_id", "qty", "amount")
+
+
+def _run_window(spark, root, outlet, run_id):
+    """A run of the outlet and its window: the given run, or the newest backfill; an outlet without one has none."""
+    wanted = F.col("run_kind") == "backfill" if run_id is None else F.col("run_id") == run_id
+    row = (read_table(spark, root, "order_pages").where((F.col("outlet_name") == outlet) & wanted)
            .agg(F.max(F.struct("run_id", "window_start", "window_end")).alias("b")).first().b)
-    return row.run_id, row.window_start, row.window_end
+    return row or (run_id, None, None)
 
 
 REPLACE_REPORT = ["id", "order_date", "status", "outlet_name", "timestamp"]
@@ -348,9 +351,9 @@ def replace_scope(spark, root, outlet: str | None = None, start=None, end=None,
     changes nothing.
     """
     o = outlet if outlet is not None else default_outlet(spark, root)
-    if run_id is None:
-        run_id, s0, e0 = _default_run(spark, root, o)
-        start, end = start or s0, end or e0
+    if run_id is None or start is None or end is None:
+        run_id, first, last = _run_window(spark, root, o, run_id)
+        start, end = start or first, end or last
     wh = warehouse or Warehouse(spark, run_folder(spark, "replace_scope"))
     landed = wh.stage("parsed_pages", parsed_pages(read_table(spark, root, "order_pages").where(
         (F.col("run_id") == run_id) & (F.col("outlet_name") == o))))

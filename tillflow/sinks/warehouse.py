@@ -109,6 +109,16 @@ class Warehouse:
         _writer(staged, partition_by).option("partitionOverwriteMode", "static").parquet(self.path(name))
         return self._written(name, staged.schema)
 
+    def append(self, name: str, df: DataFrame, partition_by: tuple = ()) -> None:
+        """Add rows to a table, in the partitions they belong to; columns go by name.
+
+        A table that exists keeps its columns: those that ``df`` lacks are null.
+        """
+        if self.exists(name):
+            columns = {f.name: f.dataType for f in self.read(name).schema.fields}
+            df = df.select(*[df[c] if c in df.columns else F.lit(None).cast(kind).alias(c) for c, kind in columns.items()])
+        df.write.mode("append").partitionBy(*partition_by).parquet(self.path(name))
+
     def replace_partitions(self, name: str, new_rows: DataFrame, touched: DataFrame,
                            partition_by: tuple) -> DataFrame:
         """Overwrite the ``touched`` partitions with ``new_rows``; others stay as they are.
