@@ -130,6 +130,27 @@ def found_in(spark, texts):
     return [[text[int(a):int(b)] for _, a, b in (s.split(":") for s in found)] for text, found in zip(texts, spans)]
 
 
+def test_spans_equal_plain_rules(spark):
+    """Emails, addresses, cards and phone numbers as plain Python finds them, sorted by start, then kind."""
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+    digits = lambda match: re.sub("[^0-9]", "", match)
+    kinds = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", lambda m: True),
+             "ip": (r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", lambda m: all(int(part) <= 255 for part in m.split("."))),
+             "card": (r"[0-9](?:[\x20-]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and luhn(digits(m))),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15)}
+    rng = random.Random(6)
+    # Invented addresses and numbers, some of several kinds at one place.
+    parts = ["1.2.3.4", "@example.com", "4111 1111 1111 1111", "+49 30 1234567", " ", ".", "7", "a", "é", "😀", "300.1.1.1", "\n", "+"]
+    texts = ["1.2.3.4@example.com", *("".join(rng.choices(parts, k=rng.randint(1, 9))) for _ in range(400))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for row in personal_data.personal_data(docs).collect():
+        found = sorted((m.start(), rank, f"{kind}:{m.start()}:{m.end()}") for rank, (kind, (pattern, valid)) in enumerate(kinds.items())
+                       for m in re.finditer(pattern, texts[row.doc_id]) if valid(m[0]))
+        listed = ",".join(span for _, _, span in found)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest(), (texts[row.doc_id], listed, row.spans)
+
+
 def test_account_numbers_end_where_their_country_says(spark):
     # The usual test numbers.
     german, belgian = "DE89 3704 0044 0532 0130 00", "BE68 5390 0754 7034"

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 THRESHOLD = 0.6
 #: Characters before and after a span in which a context word counts, and at most between spans that share their context.
 NEAR = 40
-SPAN = "struct<start:int,end:int,rank:int,kind:string,score:double>"
+SPAN = "struct<start:int,rank:int,end:int,kind:string,score:double>"
 
 
 @dataclass(frozen=True)
@@ -116,7 +116,7 @@ def _found(text: Column, rank: int, kind: Kind) -> Column:
         rest = F.lit(0) if kind.step is None else F.length(match) - kind.step  # of the match, in the text after it
         around = F.concat_ws("\n", F.substr(before, F.greatest(F.length(before) - NEAR + 1, F.lit(1))), F.substr(pair["after"], rest + 1, F.lit(NEAR)))
         context = F.lower(around).rlike(kind.context) | (done["near"] & (F.length(before) <= NEAR))
-        span = F.struct(begin.alias("start"), end.alias("end"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
+        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"),
                         (F.lit(kind.score) + F.when(context, 0.3).otherwise(0.0)).alias("score"))
         more = F.when(found, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
         after = begin + F.coalesce(F.length(match) if kind.step is None else F.lit(kind.step), F.lit(0))
