@@ -8,6 +8,7 @@ stored rows of its outlet and days as they were.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -210,29 +211,44 @@ def range_supply(spark: SparkSession, root: str, start: dt.date, end: dt.date,
     return choose_supply(days)
 
 
-def _replace_children(warehouse: Warehouse, name: str, new_rows: DataFrame, keys: DataFrame, key_col: str) -> None:
+def _replace_children(warehouse: Warehouse, name: str, new_rows: DataFrame, keys: DataFrame, key_col: str,
+                      seed: Callable[[], DataFrame]) -> None:
     """Replace the children of ``keys`` in table ``name`` by ``new_rows``.
 
-    Only the partitions that hold a key or receive a new row are rewritten.
+    Only the partitions that hold a key or receive a new row are rewritten. A
+    table that doesn't exist yet is written once, from ``seed`` and the new rows.
     """
-    current = warehouse.read(name)
     k = keys.withColumnRenamed("id", key_col)
-    touched = (current.join(k, key_col, "left_semi").select(*ORDER_PARTITIONS)
-               .unionByName(new_rows.select(*ORDER_PARTITIONS)).distinct())
+    if not warehouse.exists(name):
+        kept = seed().join(k, key_col, "left_anti")
+        warehouse.overwrite(name, kept.unionByName(new_rows.select(*kept.columns)), ORDER_PARTITIONS)
+        return
+    current = warehouse.read(name)
+    new_rows = warehouse.stage(f"{name}_rows", new_rows)
+    touched = warehouse.stage(f"{name}_touched", current.join(k, key_col, "left_semi").select(*ORDER_PARTITIONS)
+                              .unionByName(new_rows.select(*ORDER_PARTITIONS)).distinct())
     part = current.join(touched, list(ORDER_PARTITIONS), "left_semi")
     content = part.join(k, key_col, "left_anti").unionByName(new_rows.select(*current.columns))
     warehouse.replace_partitions(name, content, touched, ORDER_PARTITIONS)
 
 
+def stored_details(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of a new warehouse's detail table."""
+    outlets = read_table(spark, root, "stored_orders").select(try_cast(F.col("id"), "bigint").alias("id"), "outlet_name")
+    return with_order_partitions(read_table(spark, root, "stored_order_details").join(outlets, "id", "left"))
+
+
+def stored_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of a new warehouse's line table, from the stored details' legacy item text."""
+    lines = legacy_lines(legacy_documents(spark, root)).drop("detail_id", "ordinal")
+    return with_order_partitions(lines.withColumn("doc_id", F.lit(None).cast("bigint")))
+
+
 def seed_children(spark: SparkSession, root: str, warehouse: Warehouse) -> None:
-    """Fill a new warehouse's detail and line tables from the stored details and their legacy item text."""
-    if not warehouse.exists("close_order_detail"):
-        outlets = read_table(spark, root, "stored_orders").select(try_cast(F.col("id"), "bigint").alias("id"), "outlet_name")
-        details = read_table(spark, root, "stored_order_details").join(outlets, "id", "left")
-        warehouse.overwrite("close_order_detail", with_order_partitions(details), ORDER_PARTITIONS)
-    if not warehouse.exists("close_order_detail_orderitem"):
-        lines = legacy_lines(legacy_documents(spark, root)).drop("detail_id", "ordinal").withColumn("doc_id", F.lit(None).cast("bigint"))
-        warehouse.overwrite("close_order_detail_orderitem", with_order_partitions(lines), ORDER_PARTITIONS)
+    """Fill a new warehouse's detail and line tables from what is stored."""
+    for name, rows in (("close_order_detail", stored_details), ("close_order_detail_orderitem", stored_lines)):
+        if not warehouse.exists(name):
+            warehouse.overwrite(name, rows(spark, root), ORDER_PARTITIONS)
 
 
 def replace_order_children(spark: SparkSession, root: str, warehouse: Warehouse, loaded: DataFrame, left: DataFrame,
@@ -243,14 +259,15 @@ def replace_order_children(spark: SparkSession, root: str, warehouse: Warehouse,
     ``left`` the ids of orders that are gone, whose details and lines go too. An
     order without a usable document in ``latest`` keeps what is stored.
     """
-    seed_children(spark, root, warehouse)
     columns = read_table(spark, root, "stored_order_details").columns
     dates = loaded.select(try_cast(F.col("id"), "bigint").alias("id"), "outlet_name", "timestamp")
     details = typed_details(latest).drop("timestamp", "outlet_name").join(dates, "id").select(*columns, "outlet_name")
     lines = order_item_lines(latest, loaded.select(F.col("id").alias("order_id"), "outlet_name"), Scope())
     keys = warehouse.stage("child_keys", left.select("id").union(latest.select("requested_id")).distinct())
-    _replace_children(warehouse, "close_order_detail", with_order_partitions(details), keys.select(try_cast(F.col("id"), "bigint").alias("id")), "id")
-    _replace_children(warehouse, "close_order_detail_orderitem", with_order_partitions(lines), keys, "sales_order_id")
+    _replace_children(warehouse, "close_order_detail", with_order_partitions(details), keys.select(try_cast(F.col("id"), "bigint").alias("id")), "id",
+                      lambda: stored_details(spark, root))
+    _replace_children(warehouse, "close_order_detail_orderitem", with_order_partitions(lines), keys, "sales_order_id",
+                      lambda: stored_lines(spark, root))
 
 
 def load_orders(spark: SparkSession, root: str, supply: DataFrame, same_day: bool, stamp,
@@ -262,15 +279,22 @@ def load_orders(spark: SparkSession, root: str, supply: DataFrame, same_day: boo
     the replaced (outlet, month)s, those the batch lands in, and any still
     holding an id the batch carries. Orders that left a slice take their
     details and lines along. ``load_report`` says for every outlet whether
-    any of its days was replaced.
+    any of its days was replaced. Readers see all four tables change at once.
     """
+    with warehouse.together():
+        headers = _load_orders(spark, root, supply, same_day, stamp, warehouse, landed)
+    warehouse.drop_staging()
+    return without_partitions(headers)
+
+
+def _load_orders(spark: SparkSession, root: str, supply: DataFrame, same_day: bool, stamp,
+                 warehouse: Warehouse, landed: DataFrame | None) -> DataFrame:
     supply = warehouse.stage("supply", supply)
     existing = warehouse.exists("close_order")
     stored = without_partitions(warehouse.read("close_order")) if existing else stored_headers(spark, root)
     batch = supplied_headers(scope_header_rows(spark, root, landed), supply, same_day, stamp)
     batch = warehouse.stage("header_batch", batch)
     slices = supply.select("outlet_name", "day").distinct()
-    # Fixed before the header table is rewritten, since ``stored`` may read it.
     left = warehouse.stage("left_orders", stored.withColumn("day", F.to_date("order_date"))
                            .join(slices, ["outlet_name", "day"], "left_semi").select("id")
                            .join(batch, "id", "left_anti"))
@@ -278,9 +302,9 @@ def load_orders(spark: SparkSession, root: str, supply: DataFrame, same_day: boo
     if existing:
         current = warehouse.read("close_order")
         moved = current.join(batch.select("id"), "id", "left_semi").select(*ORDER_PARTITIONS)
-        touched = (slices.select(outlet_part("outlet_name").alias("outlet_part"), order_month("day").alias("order_month"))
-                   .unionByName(with_order_partitions(batch).select(*ORDER_PARTITIONS))
-                   .unionByName(moved).distinct())
+        touched = warehouse.stage("touched", slices.select(outlet_part("outlet_name").alias("outlet_part"), order_month("day").alias("order_month"))
+                                  .unionByName(with_order_partitions(batch).select(*ORDER_PARTITIONS))
+                                  .unionByName(moved).distinct())
         part = without_partitions(current.join(touched, list(ORDER_PARTITIONS), "left_semi"))
         new_part = with_order_partitions(apply_supply(part, supply, batch))
         headers = warehouse.replace_partitions("close_order", new_part, touched, ORDER_PARTITIONS)
@@ -297,8 +321,7 @@ def load_orders(spark: SparkSession, root: str, supply: DataFrame, same_day: boo
     report = (read_table(spark, root, "outlets").select("outlet_name").distinct().join(replaced, "outlet_name", "left")
               .fillna(0, ["days_replaced"]).withColumn("replaced", F.col("days_replaced") > 0))
     warehouse.overwrite("load_report", report)
-    warehouse.drop_staging()
-    return without_partitions(headers)
+    return headers
 
 
 def daily_order_load(spark: SparkSession, root: str, day: dt.date = dt.date(2024, 9, 16),
