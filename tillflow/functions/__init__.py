@@ -1,6 +1,6 @@
 """Column expressions: JSON access and value cleaning, all JVM-side."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -8,3 +8,12 @@ def try_cast(value, dtype: str) -> Column:
     """Cast that gives null instead of failing on values that do not convert."""
     col = F.col(value) if isinstance(value, str) else value
     return col.try_cast(dtype)
+
+
+def once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once per row, however often they are used.
+
+    Spark copies a column's expression into every filter on it, so costly ones,
+    like reading JSON, would run again for each.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))

@@ -14,7 +14,7 @@ from tillflow.functions import try_cast
 from pyspark.sql import types as T
 
 from tillflow.functions import cleaning
-from tillflow.functions.json import RECORD, entries, is_json, json_kind, string_struct
+from tillflow.functions.json import entries, json_kind, string_struct
 from tillflow.operators.conform import conform_columns, convert, to_timestamp
 from tillflow.schemas import table
 
@@ -79,11 +79,6 @@ def order_lines(details: DataFrame, items_text: str = "orderitems", keep: tuple
     return exploded.select(*keep, "ordinal", *item_columns(F.col("fields"), mode))
 
 
-def legacy_items_text(orderitems: Column) -> Column:
-    """Legacy item text after the literal repair rules."""
-    return cleaning.repair_json(orderitems)
-
-
 def nested_null(value: Column) -> Column:
     """JSON_VALUE semantics: a value holding an object or array (as JSON text) gives null."""
     return F.when(json_kind(value) == "scalar", value)
@@ -114,7 +109,3 @@ def combo_components(bundle_docs: DataFrame, items_text: str = "items", keep: tu
     leaves = leaves.where(json_kind(F.col("value")) == "object").withColumn(
         "fields", F.from_json("value", string_struct(COMBO_COLUMNS.names)))
     return leaves.select(*keep, *combo_columns(F.col("fields"), mode))
-
-
-def valid_json(text: str) -> Column:
-    return is_json(F.col(text))

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.json import RECORD, TEXT_ARRAY, is_json
+from tillflow.functions import once
+from tillflow.functions.json import RECORD, is_json
 
 ENVELOPE = "struct<data: string, meta: struct<current_page: int, last_page: int, per_page: int, total: int>>"
 LIST_ENVELOPE = "struct<data: array<string>, meta: struct<last_page: int>>"
@@ -33,9 +34,8 @@ def pages(df: DataFrame) -> DataFrame:
     if "usable" in df.columns:
         return df
     env = F.from_json("body", LIST_ENVELOPE)
-    return (df.dropDuplicates(["page_id"])
-            .withColumn("valid", is_json(F.col("body")))
-            .withColumn("_env", F.when(F.col("valid"), env))
+    checked = once(df.dropDuplicates(["page_id"]), valid=is_json(F.col("body")))
+    return (once(checked, _env=F.when(F.col("valid"), env))
             .withColumn("usable", (F.col("http_status") == 200) & F.col("valid"))
             .withColumn("records", F.col("_env.data"))
             .withColumn("last_page", F.col("_env.meta.last_page"))
@@ -70,8 +70,7 @@ def docs(df: DataFrame) -> DataFrame:
     """Distinct landed documents with ``valid``, ``usable`` and ``data`` (object JSON text)."""
     if "usable" in df.columns:
         return df
-    return (df.dropDuplicates(["doc_id"])
-            .withColumn("valid", is_json(F.col("body")))
+    return (once(df.dropDuplicates(["doc_id"]), valid=is_json(F.col("body")))
             .withColumn("usable", (F.col("http_status") == 200) & F.col("valid"))
             .withColumn("data", F.when(F.col("valid"), F.from_json("body", DETAIL_ENVELOPE).getField("data"))))
 
@@ -106,16 +105,6 @@ def latest_usable_docs(df: DataFrame, keys: list[str] | None = None, entity: str
     return newest(d, keys or ["requested_id"])
 
 
-def items(doc_data: Column, key: str = "orderitems") -> Column:
-    """Array of item JSON text held under ``key`` of a document's data."""
-    return F.from_json(doc_data, f"struct<{key}: {TEXT_ARRAY}>").getField(key)
-
-
-def field(doc_data: Column, key: str) -> Column:
-    """Text of one top-level field of document data (nested values as JSON text)."""
-    return F.from_json(doc_data, RECORD).getItem(key)
-
-
 def run_day(run_id: Column) -> Column:
     """The run's day: run ids are yyyymmdd times ten plus a kind digit."""
     return F.to_date(F.floor(run_id / 10).cast("string"), "yyyyMMdd")
