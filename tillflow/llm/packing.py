@@ -14,6 +14,7 @@ import math
 import os
 import re
 from bisect import bisect_left, insort
+from collections.abc import Callable
 
 import pandas as pd
 import tiktoken
@@ -29,6 +30,13 @@ GROUP = 2_000
 BLANKS = re.compile(r"\s{10000}")
 
 
+def token_counter(file: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> Callable[[str], int]:
+    """A function that counts the tokens of a text."""
+    own = BytePairs.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], file))
+    library = tiktoken.Encoding(file, pat_str=SPLIT, mergeable_ranks=own.ranks, special_tokens={})
+    return lambda value: len(own.encode(value) if BLANKS.search(value) else library.encode_ordinary(value))
+
+
 def token_lengths(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",), file: str = "byte_bpe_50k.tiktoken",
                   folder: str | None = None) -> DataFrame:
     """The columns ``keep`` and each whole text's ``n_tokens`` in byte-level BPE; none for a null text.
@@ -37,9 +45,8 @@ def token_lengths(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = (
     environment variable TOKENIZER_DIR names it.
     """
     def load():
-        own = BytePairs.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], file))
-        library = tiktoken.Encoding(file, pat_str=SPLIT, mergeable_ranks=own.ranks, special_tokens={})
-        return lambda value: (len(own.encode(value) if BLANKS.search(value) else library.encode_ordinary(value)),)
+        count = token_counter(file, folder)
+        return lambda value: (count(value),)
     return map_texts(docs, text, keep, load, "n_tokens long")
 
 

@@ -36,8 +36,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The training sequence of 4,096 tokens that each piece of each document goes to; near copies are a cluster."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", "source")
-    counted = packing.token_lengths(docs, keep=("doc_id", "text", "source"))
-    return packing.pack(near_copies.clusters(counted, keep=("doc_id", "source", "n_tokens")))
+    return packing.pack(near_copies.clusters(docs, keep=("doc_id", "source"), lengths=packing.token_counter))
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
