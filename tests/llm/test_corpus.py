@@ -199,7 +199,23 @@ def test_lengths_for_packing_equal_the_encoder(spark, docs):
 
 def test_segmentations_add_up():
     logs = {"▁": math.log(0.5), "▁a": math.log(0.5), "a": math.log(0.25), "b": math.log(0.25), "ab": math.log(0.25), "": math.log(0.25)}
-    assert math.isclose(math.exp(likelihood.forward(likelihood.lattice("ab", logs))[-1]), 0.5 * 0.25 ** 2 + 0.5 * 0.25 + 0.5 * 0.25)
+    assert math.isclose(math.exp(likelihood.forward(likelihood.Pieces(logs).lattice("ab"))[-1]), 0.5 * 0.25 ** 2 + 0.5 * 0.25 + 0.5 * 0.25)
+
+
+def test_likelihood_equals_all_segmentations():
+    rng = random.Random(8)
+    pieces = ["▁", "▁a", "a", "b", "ab", "aba", "ba", "c", "abcabcabcabcabcabc"]
+    logs = {piece: math.log(rng.random()) for piece in pieces} | {likelihood.byte(value): -3.0 for value in range(256)} | {"": -1.0}
+
+    def every(text):
+        """Weights of all ways to build a text, one by one."""
+        if not text:
+            return [0.0]
+        ways = [logs[piece] + rest for piece in pieces if text.startswith(piece) for rest in every(text[len(piece):])]
+        return ways if text[0] in pieces else ways + [-3.0 * len(text[0].encode()) + rest for rest in every(text[1:])]
+    for word in ["", "a", "abab", "abcab", "aéb", "ababab", "abc" * 6]:
+        want = math.log(sum(map(math.exp, every("▁" + word))))
+        assert math.isclose(likelihood.forward(likelihood.Pieces(logs).lattice(word))[-1], want), word
 
 
 def test_likelihood_of_odd_rows(docs):

@@ -4,8 +4,7 @@ A word's likelihood is the sum over every way to build it from the pieces of an
 existing vocabulary, added up from left to right in log space. The vocabulary's
 own order gives the first weights of the pieces; one pass over the words of the
 training texts then weighs each piece by how often it is expected to be used.
-Words seen in training also have their own frequency, and the subwords share
-the weight kept for new words, so the whole is a probability over texts.
+After each word a text ends or goes on, so the whole is a probability over texts.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -31,7 +31,6 @@ START = "▁"
 BLOCK = 16 << 20
 #: Words a task counts before it hands its counts on.
 HELD = 300_000
-LONGEST = 16
 
 
 @cache
@@ -40,7 +39,7 @@ def vocabulary(path: str) -> dict[str, float]:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     kept = [model.id_to_piece(i) for i in range(model.get_piece_size())
             if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    kept = [START, *(p for p in kept if len(p) <= LONGEST and START not in p[1:]), *(byte(b) for b in range(256))]
+    kept = [START, *(p for p in kept if START not in p[1:]), *(byte(b) for b in range(256))]
     return normalised({p: 1 / (rank + 10) for rank, p in enumerate(dict.fromkeys(kept))} | {"": 0.3})
 
 
@@ -58,17 +57,27 @@ def normalised(weights: dict[str, float]) -> dict[str, float]:
 Edge = tuple[int, str | tuple[str, ...], float]
 
 
-def lattice(word: str, logs: dict[str, float]) -> list[list[Edge]]:
-    """By position in a word, the edges that end there: where they start, their piece and its log weight."""
-    text = START + word
-    into: list[list[Edge]] = [[]]
-    for j in range(1, len(text) + 1):
-        edges = [(i, piece, logs[piece]) for i in range(max(0, j - LONGEST), j) if (piece := text[i:j]) in logs]
-        if not edges or edges[-1][0] != j - 1:  # a character that is no piece is made of its bytes
-            pieces = tuple(map(byte, text[j - 1].encode()))
-            edges.append((j - 1, pieces, sum(map(logs.__getitem__, pieces))))
-        into.append(edges)
-    return into
+class Pieces:
+    """Pieces with their log weights, all found in one scan of a word."""
+
+    def __init__(self, logs: dict[str, float]) -> None:
+        self.logs, self.scan = logs, ahocorasick.Automaton()
+        for piece, weight in logs.items():
+            if piece:
+                self.scan.add_word(piece, (len(piece), piece, weight))
+        self.scan.make_automaton()
+
+    def lattice(self, word: str) -> list[list[Edge]]:
+        """By position in a word, the edges that end there: where they start, their piece and its log weight."""
+        text = START + word
+        into: list[list[Edge]] = [[] for _ in range(len(text) + 1)]
+        for last, (length, piece, weight) in self.scan.iter(text):
+            into[last + 1].append((last + 1 - length, piece, weight))
+        for end, edges in enumerate(into[1:], 1):
+            if not edges or edges[-1][0] != end - 1:  # a character that is no piece is made of its bytes
+                parts = tuple(map(byte, text[end - 1].encode()))
+                edges.append((end - 1, parts, sum(map(self.logs.__getitem__, parts))))
+        return into
 
 
 def log_sum(values: list[float]) -> float:
@@ -86,9 +95,9 @@ def forward(into: list[list[Edge]]) -> list[float]:
     return total
 
 
-def expect(word: str, logs: dict[str, float], times: float, uses: dict[str, float]) -> None:
+def expect(word: str, pieces: Pieces, times: float, uses: dict[str, float]) -> None:
     """Add to ``uses`` how often each piece is expected in ``times`` appearances of the word."""
-    into = lattice(word, logs)
+    into = pieces.lattice(word)
     total = forward(into)
     after = [0.0] * len(total)  # share of the segmentations that pass each position
     after[-1] = times
@@ -142,30 +151,28 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fil
     held = F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 7 == 2, F.lit(False))
     texts = docs.select(F.col(doc_id).alias("doc_id"), held.alias("held_out"), F.coalesce(text, F.lit("")).alias("text"))
     counted = settled(texts.select("text", "held_out").mapInArrow(_count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    words, distinct, once = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1)).first()
+    words, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     ends, size = texts.agg(F.count_if(~F.col("held_out")), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     total, kinds = words + ends, distinct + (ends > 0)
 
     def expectations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs, uses = vocabulary(path()), {}
+        pieces, uses = Pieces(vocabulary(path())), {}
         for batch in batches:
             for word, n in zip(batch["word"], batch["n"]):
-                expect(word.as_py().decode(), logs, n.as_py(), uses)
+                expect(word.as_py().decode(), pieces, n.as_py(), uses)
         yield pa.RecordBatch.from_arrays([pa.array(uses.keys(), pa.string()), pa.array(uses.values(), pa.float64())], ["piece", "uses"])
     # As many rows as the vocabulary has pieces, whatever the corpus.
     uses = dict(map(tuple, counted.where("n > 0").mapInArrow(expectations, "piece string, uses double").groupBy("piece").sum("uses").collect()))
 
-    # Seen words keep their own frequency; new words, built from pieces, are as likely as words seen once.
-    new = max(once, 1)
-    whole = total + new + 1
+    stops = (ends + 1) / (total + 2)  # how likely a text is to end after any word
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = normalised({piece: uses.get(piece, 0.0) + 0.01 for piece in vocabulary(path())})
+        pieces = Pieces(normalised({piece: uses.get(piece, 0.0) + 0.01 for piece in vocabulary(path())}))
+        each = math.log(1 - stops) + pieces.logs[""]
         for batch in batches:
             base, score = [], []
             for word, n in zip(batch["word"], batch["n"].to_pylist()):
-                subwords = math.log(new / whole) + forward(lattice(word.as_py().decode(), logs))[-1] + logs[""]
-                score.append((log_sum([math.log(n / whole), subwords]) if n else subwords) / math.log(10))
+                score.append((each + forward(pieces.lattice(word.as_py().decode()))[-1]) / math.log(10))
                 base.append(math.log10((n + 1) / (total + kinds + 1)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(base, pa.float64()), pa.array(score, pa.float64())], ["word", "n", "base", "log"])
 
@@ -177,7 +184,7 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fil
     placed = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(size / block) or 1)))
     asked = placed.groupBy("block").applyInArrow(distinct_words, "block long, word binary")
     answers = asked.join(counted.mapInArrow(weigh, "word binary, n long, base double, log double"), "word")
-    end = (int(ends > 0), math.log10((ends + 1) / (total + kinds + 1)), math.log10((ends + 1) / whole))
+    end = (int(ends > 0), math.log10((ends + 1) / (total + kinds + 1)), math.log10(stops))
     schema = f"doc_id {dict(texts.dtypes)['doc_id']}, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     scored = placed.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(lambda texts, words: _score(end, texts, words), schema)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
