@@ -95,6 +95,13 @@ def test_repeats_equal_brute_force(docs, keep_first):
     assert sorted(got) == sorted(want)
 
 
+def test_documents_keep_their_columns_without_repeats(docs):
+    clashing = docs.withColumns({name: F.lit(name) for name in ("key", "anchor", "content", "start", "size", "n")})
+    cut = repeats.remove_repeats(clashing)
+    assert cut.columns == clashing.columns and cut.count() == len(ROWS)
+    assert {row.doc_id: row.text for row in cut.collect()}[9] in (PASSAGE[:230] + "z", PASSAGE[229:230] + "z", "z")
+
+
 def test_rules_find_a_planted_threshold():
     import pandas as pd
     rows = pd.DataFrame({"f_a": np.random.default_rng(2).random(3000), "f_b": np.random.default_rng(3).random(3000)})

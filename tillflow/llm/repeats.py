@@ -186,8 +186,8 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     spans = (places.join(marks.select("anchor", "content", "n", "first", low, high), ["anchor", "content"])
              .select("key", F.when(whole, F.struct("start", (F.col("start") + F.col("size")).alias("end")))
                      .when(F.col(low).isNotNull(), F.struct((F.col("start") + F.col(low)).alias("start"), (F.col("start") + F.col(high) + length).alias("end"))).alias("span")))
-    by_text = spans.where("span is not null").groupBy("key").agg(F.collect_set("span").alias("_spans"))
-    return texts.join(by_text, F.col("_key") == F.col("key"), "left").drop("key", "_key")
+    by_text = spans.where("span is not null").groupBy("key").agg(F.collect_set("span").alias("_spans")).withColumnRenamed("key", "_repeated")
+    return texts.join(by_text, F.col("_key") == F.col("_repeated"), "left").drop("_repeated", "_key")
 
 
 def runs(spans: list[dict] | None) -> list[tuple[int, int]]:
