@@ -7,13 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions import cleaning, try_cast
-from tillflow.functions.json import RECORD, numbers_as_text, scalar_text
-from tillflow.operators.conform import conform, to_timestamp
+from tillflow.functions import cleaning, once, try_cast
+from tillflow.functions.json import RECORD, numbers_as_text, scalar_text, string_struct
+from tillflow.operators.conform import conform, conform_columns, header_rules, to_timestamp
 from tillflow.operators.unnest import unnest_json
-from tillflow.plans.orders import latest_order_docs, typed_headers
+from tillflow.plans.orders import latest_order_docs
 from tillflow.schemas import TABLES, table
 from tillflow.session import run_folder
+from tillflow.sinks.warehouse import Warehouse
 from tillflow.sources.landed import docs, page_records, pages, read_table, record_pairs
 from tillflow.sources.paging import ORDER_SCOPE, paged_read
 
@@ -109,24 +110,23 @@ def business_date(spark: SparkSession, root: str) -> DataFrame:
     return p.withColumn("business_date", cleaning.business_date(F.col("fetched_at")))
 
 
-def envelope_records(spark: SparkSession, root: str) -> DataFrame:
-    """Landed envelopes as records: many rows per list page, one per detail document."""
+def envelope_records(spark: SparkSession, root: str, *page_columns: str) -> DataFrame:
+    """Landed envelopes as records: many rows per list page, one per detail document.
+
+    ``page_columns`` of list pages go along; documents have null there.
+    """
     lists = page_records(read_table(spark, root, "order_pages")).select(
-        F.lit("list").alias("kind"), F.col("page_id").alias("source_id"), "ordinal", "record")
+        F.lit("list").alias("kind"), F.col("page_id").alias("source_id"), "ordinal", "record", *page_columns)
     d = docs(read_table(spark, root, "order_docs")).where(F.col("usable") & F.col("data").isNotNull())
     details = d.select(F.lit("detail").alias("kind"), F.col("doc_id").alias("source_id"),
                        F.lit(0).alias("ordinal"), F.col("data").alias("record"))
-    return lists.unionByName(details)
+    return lists.unionByName(details, allowMissingColumns=True)
 
 
 def stamp_lineage(spark: SparkSession, root: str, load_day: dt.date = dt.date(2024, 9, 30)) -> DataFrame:
     """Load date on every record, the page's outlet on list records only."""
     stamp = F.lit(dt.datetime.combine(load_day, dt.time())).cast("timestamp_ntz")
-    recs = envelope_records(spark, root)
-    outlets = (read_table(spark, root, "order_pages").select(F.col("page_id").alias("source_id"), "outlet_name")
-               .dropDuplicates(["source_id"]).withColumn("kind", F.lit("list")))
-    return (recs.join(outlets, ["kind", "source_id"], "left")
-            .select("kind", "source_id", "ordinal", stamp.alias("timestamp"), "outlet_name"))
+    return envelope_records(spark, root, "outlet_name").select("kind", "source_id", "ordinal", stamp.alias("timestamp"), "outlet_name")
 
 
 def json_project(spark: SparkSession, root: str) -> DataFrame:
@@ -216,7 +216,8 @@ def _too_long(schema, fields) -> list:
 def header_reasons(records: DataFrame) -> DataFrame:
     """Reasons a typed header record is refused: null key, text too long, bad value, unknown column."""
     schema = table("close_order")
-    typed = typed_headers(records)
+    parsed = once(records, _source=F.from_json("record", string_struct(schema.names)))
+    typed = parsed.withColumn("typed", F.struct(*conform_columns(F.col("_source"), schema, header_rules()))).drop("_source")
     fields = F.col("fields")
     raw = {c: fields[c] for c in schema.names}
     raw["outlet_name"] = F.col("outlet_name")
@@ -228,26 +229,23 @@ def header_reasons(records: DataFrame) -> DataFrame:
         if c in ("outlet_name", "timestamp") or schema.type_of(c).simpleString() == "string":
             continue
         zero = raw[c].isin(cleaning.ZERO_DATETIME, cleaning.ZERO_DATE)
-        bad = bad | (raw[c].isNotNull() & F.col(f"_t_{c}").isNull() & ~zero)
+        bad = bad | (raw[c].isNotNull() & F.col(f"typed.{c}").isNull() & ~zero)
     declared = F.array(*[F.lit(c) for c in schema.names])
     unknown = F.size(F.array_except(F.map_keys(fields), declared)) > 0
-    null_key = F.col("_t_id").isNull() | F.col("_t_order_no").isNull()
+    null_key = F.col("typed.id").isNull() | F.col("typed.order_no").isNull()
     reasons = F.array_compact(F.array(
         F.when(null_key, F.lit("null_key")), F.when(too_long, F.lit("too_long")),
         F.when(bad, F.lit("bad_value")), F.when(unknown, F.lit("unknown_column"))))
-    joined = records.join(typed.select("page_id", "ordinal", *[F.col(c).alias(f"_t_{c}") for c in schema.names]),
-                          ["page_id", "ordinal"])
-    return joined.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
+    return typed.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
 
 
 def reject_invalid_rows(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Split header records into valid and rejected; rejected rows go to a quarantine table."""
     recs = page_records(read_table(spark, root, "order_pages"))
-    checked = header_reasons(recs).select("page_id", "ordinal", F.col("_t_id").alias("id"), "reasons", "valid",
-                                          "record", "outlet_name", "run_id")
-    checked = checked.persist()
-    (checked.where(~F.col("valid")).write.mode("append")
-     .parquet(quarantine or f"{run_folder(spark, 'reject_invalid_rows')}/quarantine"))
+    wh = Warehouse(spark, run_folder(spark, "reject_invalid_rows"))
+    checked = wh.stage("checked", header_reasons(recs).select("page_id", "ordinal", F.col("typed.id").alias("id"), "reasons", "valid",
+                                                              "record", "outlet_name", "run_id"))
+    checked.where(~F.col("valid")).write.mode("append").parquet(quarantine or wh.path("quarantine"))
     return checked.select("page_id", "ordinal", "id", "reasons", "valid")
 
 

@@ -60,7 +60,8 @@ def distinct_keys(spark, root, outlet: str | None = None, start=None, end=None):
 def detail_lookup(spark, root, outlet: str | None = None, start=None, end=None):
     """One detail document per distinct key of an outlet, from landed responses."""
     keys = distinct_keys(spark, root, outlet, start, end)
-    d = docs(read_table(spark, root, "order_docs")).where("usable")
+    wanted = read_table(spark, root, "order_docs").join(keys.withColumnRenamed("id", "requested_id"), "requested_id", "left_semi")
+    d = docs(wanted).where("usable")
     best = (d.groupBy("requested_id").agg(F.max(F.struct("fetched_at", "doc_id")).alias("_b"))
             .select(F.col("requested_id").alias("id"), F.col("_b.doc_id").alias("doc_id")))
     return (keys.join(best, "id", "left")
