@@ -78,8 +78,21 @@ def test_near_duplicates_keep_one_of_each_group(docs):
     assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(["1", "4", "None", "7", "8", "9", "10"])
 
 
+def test_longest_previous_factors_equal_brute_force():
+    shared = lambda a, b: next((n for n, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    for text in ["".join(random.choices("ab", k=n)) for n in range(60)] + ["a" * 50, "ab" * 30, "abcab" * 9]:
+        order = sorted(range(len(text)), key=lambda at: text[at:])
+        lengths, sources = repeats.previous_factors(order, [shared(text[a:], text[b:]) for a, b in zip(order, [len(text), *order])])
+        for rank, at in enumerate(order):
+            assert lengths[rank] == max((shared(text[at:], text[i:]) for i in range(at)), default=0)
+            source = order[sources[rank]]
+            assert not lengths[rank] or (source < at and shared(text[at:], text[source:]) == lengths[rank])
+
+
+@pytest.mark.parametrize("group", [repeats.GROUP, 0])
 @pytest.mark.parametrize("keep_first", [False, True])
-def test_repeats_equal_brute_force(docs, keep_first):
+def test_repeats_equal_brute_force(monkeypatch, docs, keep_first, group):
+    monkeypatch.setattr(repeats, "GROUP", group)  # 0: every anchor counts as very common
     places = {}
     data = [((-1 if i is None else i), n, (text or "").encode()) for n, (i, text) in enumerate(ROWS)]
     for i, n, text in data:

@@ -5,9 +5,10 @@ else. Comparing all suffixes of a corpus at once would move every byte
 ``length`` times. So each window of ``length`` bytes is first filed under its
 anchor, the short string in it with the smallest hash: equal windows have equal
 anchors. Neighbouring windows with one anchor travel together as a stretch, and
-stretches that are the same string everywhere count as one. Only anchors with
-different stretches need a suffix array. There, equal windows stand side by side,
-and the previous smaller position in suffix order gives an earlier match.
+stretches that are the same string everywhere count as one. Anchors that stand
+in one place only are left out before anything moves. Anchors with different
+stretches get a suffix array; from the previous and next smaller positions in
+suffix order comes each suffix's longest match with an earlier place.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from tillflow.llm.texts import settled
 ANCHOR = 32
 #: Different stretches of one anchor that one task sorts; more are compared window by window across tasks.
 GROUP = 20_000
+#: Bits of the map of repeated anchors. When they fill up, more stretches are compared in vain; results stay the same.
+BITS = 1 << 27
 #: Suffixes sorted at a time, and the bytes of a text that are scanned at a time (their places take 20 bits).
 SORTED, SCANNED = 200_000, 1 << 20
 _BYTE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -57,18 +60,42 @@ def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np
     return (values[first] >> np.uint64(20)).view(np.int64), first, np.append(first[1:], len(values)) + length - 1
 
 
-def _scan(length: int):
-    """Rows for the stretches of each text."""
+def _parts(data: bytes, length: int) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray, np.ndarray]]:
+    """Place, bytes and stretches of each part of a text; parts overlap, so every window lies in one."""
+    for at in range(0, len(data) - length + 1, SCANNED - length + 1):
+        part = data[at:at + SCANNED]
+        yield at, part, *stretches(np.frombuffer(part, np.uint8), length)
+
+
+def repeated_anchors(texts: DataFrame, length: int) -> np.ndarray:
+    """A map of ``BITS`` bits with those set on which more than one stretch falls."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [anchor & (BITS - 1) for text in batch["text"] for _, _, anchor, _, _ in _parts(text.as_py().encode(), length)]
+            if found:
+                slot, n = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(slot, pa.int32()), pa.array(n > 1)], ["slot", "several"])
+
+    several = (texts.select("text").mapInArrow(run, "slot int, several boolean").groupBy("slot")
+               .agg((F.bool_or("several") | (F.count("*") > 1)).alias("several")).where("several"))
+    words = several.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, slot & 63)")).alias("bits")).toArrow()
+    bits = np.zeros(BITS // 64, np.int64)
+    bits[words["at"].to_numpy()] = words["bits"].to_numpy()
+    return bits.view(np.uint64)
+
+
+def _scan(length: int, repeated: np.ndarray):
+    """Rows for the stretches of each text whose anchors may stand elsewhere too."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, text in enumerate(batch["text"]):
-                data = text.as_py().encode()
-                for at in range(0, len(data) - length + 1, SCANNED - length + 1):
-                    part = data[at:at + SCANNED]
-                    anchor, start, end = stretches(np.frombuffer(part, np.uint8), length)
-                    content = np.fromiter((xxhash.xxh64_intdigest(part[a:b]) for a, b in zip(start.tolist(), end.tolist())), np.uint64, len(start))
+                for at, part, anchor, start, end in _parts(text.as_py().encode(), length):
+                    slot = anchor.view(np.uint64) & np.uint64(BITS - 1)
+                    may = (repeated[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)) > 0
+                    anchor, start, end = anchor[may], start[may], end[may]
+                    content = [xxhash.xxh3_128_digest(part[a:b]) for a, b in zip(start.tolist(), end.tolist())]
                     same = [pa.repeat(batch[name][row], len(start)) for name in ("doc_id", "key")]
-                    yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(content.view(np.int64)), *same, pa.array(start + at), pa.array(end - start)],
+                    yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(content, pa.binary()), *same, pa.array(start + at), pa.array(end - start)],
                                                      ["anchor", "content", "doc_id", "key", "start", "size"])
     return run
 
@@ -83,12 +110,31 @@ def windows(strings: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray,
     return owner, offset, place, rolling(text, length)[place]
 
 
+def previous_factors(position: list[int], shared: list[int]) -> tuple[list[int], list[int]]:
+    """Length of each suffix's longest match with one at an earlier position, and the rank of that one.
+
+    ``position`` is in suffix order, and ``shared`` says how much each suffix
+    shares with the one before it in that order (the first: 0). Of all suffixes
+    at earlier positions, the previous or the next one in suffix order shares
+    most. Without a match, the length is 0.
+    """
+    length, source = [0] * len(position), [0] * len(position)
+    open_: list[tuple[int, int, int]] = []  # rank, position, match with the entry below, which is the previous smaller position
+    for rank, (place, match) in enumerate(zip(position, shared)):
+        while open_ and place < open_[-1][1]:  # the next smaller position of the top entry is here
+            top, _, before = open_.pop()
+            length[top], source[top] = (before, open_[-1][0]) if open_ and before >= match else (match, rank)
+            match = min(before, match)
+        open_.append((rank, place, match))
+    for below, (top, _, before) in zip([(0, 0, 0), *open_], open_):
+        length[top], source[top] = before, below[0]
+    return length, source
+
+
 def earlier_matches(strings: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The windows that stand in more than one place: string, offset, and the first string that holds the same.
+    """The windows that stand in more than one place: string, offset, and whether an earlier place holds the same.
 
-    The suffixes are sorted by their first ``length`` bytes and then by
-    position, so a suffix's previous smaller position with a match of full
-    length is its neighbour. Suffixes whose hash is unique are left out before.
+    Suffixes are compared up to ``length`` bytes. Those whose hash is unique are left out before.
     """
     text = np.frombuffer(b"".join(strings), np.uint8)
     owner, offset, place, hashes = windows(strings, length)
@@ -96,34 +142,37 @@ def earlier_matches(strings: list[bytes], length: int) -> tuple[np.ndarray, np.n
     likely = np.flatnonzero(count[kind] > 1)
     rounds, found = len(likely) // SORTED + 1, [np.empty((3, 0), np.int64)]
     for k in range(rounds):
-        here = likely[kind[likely] % rounds == k]
+        here = likely[kind[likely] % rounds == k] if rounds > 1 else likely
         if not len(here):
             continue
-        suffixes = np.lib.stride_tricks.sliding_window_view(text, length)[place[here]].view(f"S{length}").ravel()
-        order = np.argsort(suffixes, kind="stable")
-        fresh = np.concatenate([[True], suffixes[order[1:]] != suffixes[order[:-1]]])
-        run = np.cumsum(fresh) - 1
-        first, repeated = here[order[np.flatnonzero(fresh)]][run], (np.bincount(run) > 1)[run]
-        order = here[order]
-        found.append(np.stack([owner[order], offset[order], owner[first]])[:, repeated])
+        suffixes = np.lib.stride_tricks.sliding_window_view(text, length)[place[here]]
+        order = np.argsort(suffixes.view(f"S{length}").ravel(), kind="stable")
+        differ = suffixes[order[1:]] != suffixes[order[:-1]]
+        shared = np.where(differ.any(axis=1), differ.argmax(axis=1), length)
+        here = here[order]
+        factor, source = map(np.array, previous_factors(place[here].tolist(), [0, *shared.tolist()]))
+        later = factor >= length
+        repeated = later.copy()
+        repeated[source[later]] = True
+        found.append(np.stack([owner[here], offset[here], later])[:, repeated])
     return tuple(np.concatenate(found, axis=1))
 
 
-_MATCHED = "anchor long, content long, low int, high int, later_low int, later_high int"
+_MATCHED = "anchor long, content binary, low int, high int, later_low int, later_high int"
 
 
 def _match(length: int):
     """First and last repeated window of each stretch, and of those with an earlier match; anchors come whole and in a row."""
     def found(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
         rows = list({row[:2]: row for row in rows}.values())  # a repeated document brings its stretches twice
-        owner, offset, first = earlier_matches([row[2] for row in rows], length)
+        owner, offset, later = earlier_matches([row[2] for row in rows], length)
         edges = []
-        for chosen in (np.ones(len(owner), bool), first != owner):
+        for chosen in (np.ones(len(owner), bool), later > 0):
             low, high = np.full(len(rows), 1 << 30), np.full(len(rows), -1)
             np.minimum.at(low, owner[chosen], offset[chosen])
             np.maximum.at(high, owner[chosen], offset[chosen])
             edges += [pa.array(side, pa.int32(), mask=high < 0) for side in (low, high)]
-        return pa.RecordBatch.from_arrays([pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.int64()), *edges],
+        return pa.RecordBatch.from_arrays([pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.binary()), *edges],
                                           ["anchor", "content", "low", "high", "later_low", "later_high"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,15 +192,16 @@ def _windows(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                owner, offset, _, hashes = windows(batch["string"].to_pylist(), length)
+                strings = batch["string"].to_pylist()
+                owner, offset, _, _ = windows(strings, length)
+                hashes = [xxhash.xxh3_128_digest(strings[i][at:at + length]) for i, at in zip(owner.tolist(), offset.tolist())]
                 owner = pa.array(owner)
-                yield pa.RecordBatch.from_arrays([*(batch[name].take(owner) for name in ("anchor", "content", "first")), pa.array(offset, pa.int32()), pa.array(hashes.view(np.int64))],
+                yield pa.RecordBatch.from_arrays([*(batch[name].take(owner) for name in ("anchor", "content", "first")), pa.array(offset, pa.int32()), pa.array(hashes, pa.binary())],
                                                  ["anchor", "content", "first", "offset", "window"])
     return run
 
 
-def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 200, keep_first: bool = False,
-                   group: int = GROUP) -> DataFrame:
+def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 200, keep_first: bool = False) -> DataFrame:
     """``docs`` with ``_spans``: the byte ranges of each whole text that repeated passages of ``length`` bytes cover.
 
     A passage repeats if it also starts anywhere else, in the same document or
@@ -161,21 +211,24 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     them count as first.
     """
     texts = docs.withColumn("_key", F.xxhash64(doc_id, text))
-    places = (texts.select(F.col(doc_id).alias("doc_id"), F.col("_key").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-              .mapInArrow(_scan(length), f"anchor long, content long, doc_id {dict(docs.dtypes)[doc_id]}, key long, start long, size long"))
+    whole_texts = texts.select(F.col(doc_id).alias("doc_id"), F.col("_key").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    places = (whole_texts.mapInArrow(_scan(length, repeated_anchors(whole_texts, length)), f"anchor long, content binary, doc_id {dict(docs.dtypes)[doc_id]}, key long, start long, size long"))
     place = F.struct("doc_id", "key", "start")
     kinds = places.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(place).alias("first"), F.first("size").alias("size"))
     several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"))
     known = settled(kinds.join(several, "anchor").where("n > 1 or kinds > 1"))
 
-    strings = texts.select("_key", F.col(text).alias("_text")).join(known.where("kinds > 1"), F.col("_key") == F.col("first.key")).select(
-        "anchor", "content", "first", "kinds", F.substring(F.col("_text").cast("binary"), F.col("first.start").cast("int") + 1, F.col("size").cast("int")).alias("string"))
-    sorted_ = (strings.where(F.col("kinds") <= group).drop("kinds").repartition("anchor").sortWithinPartitions("anchor", "first")
+    # The id comes from the texts, so that these are the columns that the result needs too, and both joins share one shuffle.
+    wanted = known.where("kinds > 1").select("anchor", "content", "kinds", "size", F.col("first.key").alias("_first"), F.col("first.start").alias("_start"))
+    strings = texts.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"), "_key").join(wanted, F.col("_key") == F.col("_first")).select(
+        "anchor", "content", F.struct(F.col("_id").alias("doc_id"), F.col("_key").alias("key"), F.col("_start").alias("start")).alias("first"), "kinds",
+        F.substring(F.col("_text").cast("binary"), F.col("_start").cast("int") + 1, F.col("size").cast("int")).alias("string"))
+    sorted_ = (strings.where(F.col("kinds") <= GROUP).drop("kinds").repartition("anchor").sortWithinPartitions("anchor", "first")
                .select("anchor", "content", "string").mapInArrow(_match(length), _MATCHED))
     # Very common anchors: the same comparison by hash, with partial counts in every task.
     first_type = dict(known.dtypes)["first"]
-    single = (strings.where(F.col("kinds") > group).select("anchor", "content", "first", "string")
-              .mapInArrow(_windows(length), f"anchor long, content long, first {first_type}, offset int, window long"))
+    single = (strings.where(F.col("kinds") > GROUP).select("anchor", "content", "first", "string")
+              .mapInArrow(_windows(length), f"anchor long, content binary, first {first_type}, offset int, window binary"))
     shared = single.groupBy("window").agg(F.count("*").alias("n"), F.min("first").alias("earliest")).where("n > 1")
     later = F.when(F.col("first") > F.col("earliest"), F.col("offset"))
     common = single.join(shared, "window").groupBy("anchor", "content").agg(F.min("offset"), F.max("offset"), F.min(later), F.max(later))
