@@ -218,11 +218,12 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"))
     known = settled(kinds.join(several, "anchor").where("n > 1 or kinds > 1"))
 
-    # The id comes from the texts, so that these are the columns that the result needs too, and both joins share one shuffle.
-    wanted = known.where("kinds > 1").select("anchor", "content", "kinds", "size", F.col("first.key").alias("_first"), F.col("first.start").alias("_start"))
-    strings = texts.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"), "_key").join(wanted, F.col("_key") == F.col("_first")).select(
-        "anchor", "content", F.struct(F.col("_id").alias("doc_id"), F.col("_key").alias("key"), F.col("_start").alias("start")).alias("first"), "kinds",
-        F.substring(F.col("_text").cast("binary"), F.col("_start").cast("int") + 1, F.col("size").cast("int")).alias("string"))
+    # The strings need the columns that the result needs, under the same names: so both joins share one shuffle of the texts.
+    wanted = known.where("kinds > 1").select(*[F.col(name).alias(f"_{name}") for name in ("anchor", "content", "kinds", "size", "first")])
+    strings = texts.select(doc_id, text, "_key").join(wanted, F.col("_key") == F.col("_first.key")).select(
+        F.col("_anchor").alias("anchor"), F.col("_content").alias("content"), F.col("_kinds").alias("kinds"),
+        F.struct(F.col(doc_id).alias("doc_id"), F.col("_key").alias("key"), F.col("_first.start").alias("start")).alias("first"),
+        F.substring(F.col(text).cast("binary"), F.col("_first.start").cast("int") + 1, F.col("_size").cast("int")).alias("string"))
     sorted_ = (strings.where(F.col("kinds") <= GROUP).drop("kinds").repartition("anchor").sortWithinPartitions("anchor", "first")
                .select("anchor", "content", "string").mapInArrow(_match(length), _MATCHED))
     # Very common anchors: the same comparison by hash, with partial counts in every task.
