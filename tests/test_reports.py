@@ -8,7 +8,7 @@ from math import comb, isclose
 
 import pytest
 
-from tillflow.plans import reports
+from tillflow.plans import reports, sales
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -99,6 +99,42 @@ def test_voids_of_staff(spark, root, orders):
         assert less is None or isclose(row.chance, 1 - less, abs_tol=1e-9)
 
 
+def test_prices_charged_against_the_menu(spark, root, documents):
+    copies = defaultdict(list)
+    for row in spark.read.parquet(f"{root}/catalog_pages.parquet").where("entity = 'products' and http_status = 200").collect():
+        try:
+            copies[row.outlet_name, row.run_id].append((row.page, row.fetched_at, row.page_id, json.loads(row.body)))
+        except ValueError:
+            continue
+    menus = defaultdict(list)
+    for (outlet, run), found in copies.items():
+        first = max((page[1:3], page[3]["meta"]["last_page"]) for page in found if page[0] == 1) if any(page[0] == 1 for page in found) else None
+        if first and {*range(1, max(first[1], 1) + 1)} <= {page[0] for page in found}:
+            inside, prices = [page for page in found if page[0] <= max(first[1], 1)], {}
+            for *_, body in inside:
+                for product in body["data"]:
+                    for key, item in [(("product", product["id"]), product), *((("variant", v["id"]), v) for v in product.get("variants") or ())]:
+                        if (price := money(item["sell_price"])) is not None:
+                            prices[key] = max(prices.get(key, price), price)
+            menus[outlet].append((max(page[1] for page in inside) + dt.timedelta(hours=7), run, prices))
+    want = defaultdict(lambda: [0, 0, Decimal(0)])
+    for outlet, data in documents.values():
+        if data.get("status") == "X" or not data.get("order_date"):
+            continue
+        sold = dt.datetime.fromisoformat(f"{data['order_date']} {data['order_time']}")
+        held = max((menu for menu in menus[outlet] if menu[0].replace(tzinfo=None) <= sold), key=lambda menu: menu[:2], default=None)
+        for line in data["orderitems"] or () if held else ():
+            variant, product = line.get("product_variant_id"), line["product_id"]
+            menu = held[2].get(("variant", int(variant)) if variant else ("product", int(product or 0)))
+            if line["status"] == "A" and product and menu is not None:
+                row = want[outlet, int(product), int(variant) if variant else None, held[1]]
+                row[0] += 1
+                row[1] += money(line["price"]) != menu
+                row[2] += money(line["qty"]) * (menu - money(line["price"]))
+    got = {tuple(row)[:4]: [*row][4:] for row in sales.till_prices(spark, root).collect()}
+    assert got == want and got
+
+
 def test_chances_far_from_the_mean():
     assert reports.at_least(0, 5, 0.1) == reports.at_least(3, 3, 1.0) == 1
     assert isclose(reports.at_least(50, 50, 0.1), 1e-50, rel_tol=1e-9) and isclose(reports.at_least(1, 2, 0.5), 0.75)

@@ -1,4 +1,4 @@
-"""Reports on what was sold: daily takings, products bought together, stock against sales, demand to come.
+"""Reports on what was sold: daily takings, products bought together, stock against sales, prices charged, demand to come.
 
 An order counts once, by its newest usable document. Amounts and quantities
 are read from the documents as exact decimals, whether written as numbers or
@@ -24,6 +24,9 @@ TAKINGS = "struct<order_date: string, payment_mode_name: string, status: string,
 LINES = ("struct<status: string, order_date: string, order_time: string, orderitems: array<struct<status: string, "
          "product_id: string, product_combo_id: string, qty: decimal(18,2), "
          "products: array<struct<product_id: string, qty: decimal(18,2)>>>>>")
+CHARGED = ("struct<status: string, order_date: string, order_time: string, orderitems: array<struct<status: string, "
+           "product_id: string, product_variant_id: string, qty: decimal(18,2), price: decimal(18,2)>>>")
+PRICED = "struct<id: string, sell_price: decimal(18,2), variants: array<struct<id: string, sell_price: decimal(18,2)>>>"
 #: Orders carry the outlets' local time, fetches carry UTC.
 LOCAL_HOURS = 7
 
@@ -56,10 +59,10 @@ def daily_sales(spark: SparkSession, root: str) -> DataFrame:
           for name, source in AMOUNTS.items()])
 
 
-def sold_lines(spark: SparkSession, root: str) -> DataFrame:
+def sold_lines(spark: SparkSession, root: str, schema: str = LINES) -> DataFrame:
     """Orders that are not void, with the array ``lines`` of their active lines."""
     return (latest_usable_docs(read_table(spark, root, "order_docs"))
-            .select("requested_id", "outlet_name", F.from_json("data", LINES).alias("d"))
+            .select("requested_id", "outlet_name", F.from_json("data", schema).alias("d"))
             .select("requested_id", "outlet_name", "d.*").where(not_void())
             .withColumn("lines", F.filter("orderitems", lambda line: line["status"] == "A")).drop("orderitems", "status"))
 
@@ -143,6 +146,52 @@ def stock_movements(spark: SparkSession, root: str, warehouse: Warehouse | None
         amount(F.col("new_qty") - F.col("old_qty") + quantity, "unexplained_qty"))
 
 
+def menu_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The usable product pages of every complete catalog run, with the local time ``since`` from which the run's prices hold."""
+    usable = (pages(read_table(spark, root, "catalog_pages").where("entity = 'products'")).where("usable")
+              .select("outlet_name", "run_id", "page", "page_id", "last_page", "fetched_at", "records"))
+    runs = ["outlet_name", "run_id"]
+    first = (usable.where("page = 1").groupBy(*runs).agg(F.max_by(F.greatest("last_page", F.lit(1)), F.struct("fetched_at", "page_id")).alias("n"))
+             .where("n is not null"))
+    within = usable.join(first, runs).where("page between 1 and n")
+    complete = (within.groupBy(*runs, "n", "page").agg(F.max("fetched_at").alias("fetched"))
+                .groupBy(*runs, "n").agg(F.count("*").alias("there"), (F.max("fetched") + F.expr(f"interval {LOCAL_HOURS} hours")).alias("since"))
+                .where("there = n").select(*runs, "since"))
+    return within.join(complete, runs).select(*runs, "since", "records")
+
+
+def till_prices(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Lines sold at another price than the menu's at the time, per outlet, product, variant and catalog run.
+
+    A run's prices hold until the outlet's next complete run; of an item listed
+    repeatedly, the highest price counts. ``undercharged`` is what guests paid
+    too little. Lines from before the first run or without a menu price are left out.
+    """
+    wh = warehouse or Warehouse(spark, run_folder(spark, "till_prices"))
+    menu = wh.stage("menu_pages", menu_pages(spark, root))
+    number = lambda value: try_cast(value, "bigint")
+    item = F.from_json("record", PRICED)
+    listed = F.concat(F.array(F.struct(F.lit(False).alias("variant"), F.col("item.id").alias("id"), F.col("item.sell_price").alias("price"))),
+                      F.coalesce(F.transform("item.variants", lambda v: F.struct(F.lit(True).alias("variant"), v["id"].alias("id"), v["sell_price"].alias("price"))), F.array()))
+    prices = (menu.select("outlet_name", "run_id", F.explode("records").alias("record")).select("outlet_name", "run_id", item.alias("item"))
+              .select("outlet_name", "run_id", F.explode(listed).alias("i"))
+              .groupBy("outlet_name", "run_id", F.col("i.variant").alias("variant"), number(F.col("i.id")).alias("item_id"))
+              .agg(F.max("i.price").alias("menu_price")).where("menu_price is not null"))
+    # One row per outlet lists its runs, so each order finds its run before its lines are unfolded.
+    runs = menu.groupBy("outlet_name").agg(F.collect_set(F.struct("since", "run_id")).alias("runs"))
+    sold_at = try_cast(F.concat_ws(" ", "order_date", "order_time"), "timestamp_ntz")
+    lines = (sold_lines(spark, root, CHARGED).withColumn("sold_at", sold_at).join(runs, "outlet_name")
+             .withColumn("run_id", F.array_max(F.filter("runs", lambda run: run["since"] <= F.col("sold_at")))["run_id"]).where("run_id is not null")
+             .select("outlet_name", "run_id", F.explode("lines").alias("line"))
+             .select("outlet_name", "run_id", number(F.col("line.product_id")).alias("product_id"),
+                     number(F.col("line.product_variant_id")).alias("product_variant_id"), "line.qty", "line.price").where("product_id is not null")
+             .withColumns({"variant": F.col("product_variant_id").isNotNull(), "item_id": F.coalesce("product_variant_id", "product_id")}))
+    missing = F.col("qty") * (F.col("menu_price") - F.col("price"))
+    return (lines.join(prices, ["outlet_name", "run_id", "variant", "item_id"]).groupBy("outlet_name", "product_id", "product_variant_id", "run_id")
+            .agg(F.count("*").alias("lines"), F.count_if(F.col("price") != F.col("menu_price")).alias("wrong_lines"),
+                 F.coalesce(F.sum(missing), F.lit(0)).cast("decimal(28,2)").alias("undercharged")))
+
+
 #: Days after which a day counts half as much for a forecast, and how many weeks of the outlet's overall level are mixed into each weekday's.
 HALVED_DAYS = 28
 LEVEL_WEEKS = 1
